@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -70,10 +71,12 @@ def _normalise(df: pd.DataFrame) -> list[tuple]:
                 out.append(None)
             elif isinstance(v, float):
                 out.append(round(v, 9))
-            elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
-                out.append(v.item())
             elif isinstance(v, pd.Timestamp):
                 out.append(v.to_pydatetime())
+            elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
+                out.append(v.item())
+            elif isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+                out.append(datetime.datetime(v.year, v.month, v.day))
             else:
                 out.append(v)
         rows.append(tuple(out))

@@ -67,7 +67,9 @@ def _normalise(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False):
         out = []
         for v in rec:
-            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+            if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+                out.append(tuple(x.item() if hasattr(x, "item") else x for x in v))
+            elif v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 out.append(None)
             elif isinstance(v, float):
                 out.append(round(v, 9))

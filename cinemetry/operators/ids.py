@@ -6,6 +6,11 @@ the rows of each partition (one small row per partition), turns the counts
 into starting offsets and adds each row's position inside its partition. The
 work stays spread over all tasks; only the offsets table, whose size is the
 number of partitions, is broadcast.
+
+The range-partitioned rows are checkpointed to the shared folder before they
+are counted: the range partitioner re-samples skewed input with a seed that
+differs between evaluations, so counting and numbering must read one fixed
+layout. The reliable checkpoint also survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetry.session import shuffle_partitions
+from cinemetry.session import shared_dir, shuffle_partitions
 
 _PART, _POS, _COUNT, _OFFSET = "_nr_part", "_nr_pos", "_nr_count", "_nr_offset"
 
@@ -28,7 +33,8 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str = "id",
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    shared_dir(spark)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = (ordered.withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))

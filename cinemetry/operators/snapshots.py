@@ -56,30 +56,54 @@ def read_snapshot_table(spark: SparkSession, root: str, name: str, version: str
     return spark.read.parquet(paths[name])
 
 
-def publish(spark: SparkSession, root: str, changed: dict[str, DataFrame],
-            unchanged: dict[str, str] | None = None, version: str | None = None,
-            extra: dict[str, dict] | None = None) -> tuple[str, DataFrame]:
-    """Write ``changed`` tables and then the manifest; return (version, manifest).
+def is_published(spark: SparkSession, root: str, version: str) -> bool:
+    try:
+        spark.read.parquet(f"{root.rstrip('/')}/v={version}/{MANIFEST}")
+        return True
+    except AnalysisException:
+        return False
 
-    ``unchanged`` maps table names to existing paths that the version reuses.
-    ``extra`` adds per-table values (such as next ids) to the manifest rows.
-    Row counts are gathered while the tables are written, without another scan.
+
+def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]
+                 ) -> list[tuple[str, str, int]]:
+    """Write tables into a version folder (invisible until its manifest exists).
+
+    Returns (table_name, path, row_count); counts are observed during the write.
     """
     from pyspark.sql import Observation
 
-    version = version or new_version()
     base = f"{root.rstrip('/')}/v={version}"
     rows = []
-    for name, df in changed.items():
+    for name, df in tables.items():
         path = f"{base}/{name}"
         obs = Observation(f"count_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         rows.append((name, path, int(obs.get["rows"])))
-    for name, path in (unchanged or {}).items():
-        rows.append((name, path, spark.read.parquet(path).count()))
+    return rows
+
+
+def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tuple[str, str, int]],
+                   extra: dict[str, dict] | None = None) -> DataFrame:
+    """Publish a version: the manifest is the last thing written."""
     extra = extra or {}
     manifest = spark.createDataFrame(
         [(version, n, p, c, extra.get(n, {}).get("next_id")) for n, p, c in rows],
         "version string, table_name string, path string, row_count bigint, next_id bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MANIFEST}")
-    return version, spark.read.parquet(f"{base}/{MANIFEST}")
+    path = f"{root.rstrip('/')}/v={version}/{MANIFEST}"
+    manifest.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, root: str, changed: dict[str, DataFrame],
+            unchanged: dict[str, str] | None = None, version: str | None = None,
+            extra: dict[str, dict] | None = None) -> tuple[str, DataFrame]:
+    """Write ``changed`` tables and then the manifest; return (version, manifest).
+
+    ``unchanged`` maps table names to existing paths that the version reuses.
+    ``extra`` adds per-table values (such as next ids) to the manifest rows.
+    """
+    version = version or new_version()
+    rows = write_tables(spark, root, version, changed)
+    for name, path in (unchanged or {}).items():
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return version, write_manifest(spark, root, version, rows, extra)

@@ -11,6 +11,7 @@ parallel instead of numbering in one task.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from cinemetry.functions.credits import clean_people, mapped_credits
 from cinemetry.functions.draws import uniform, uniform_int, weighted_choice
 from cinemetry.functions.numbers import parse_int
-from cinemetry.operators.ids import number_rows
+from cinemetry.operators.ids import next_ids, number_rows
+from cinemetry.session import work_dir
 from cinemetry.sources.feeds import Feeds
 
 MIN_VOTES = 1_000
@@ -165,6 +167,62 @@ class CatalogueBuild:
         return catalogue_cast(self.credits, self.picked, self.people)
 
 
+ACTIVITY_SIZES = {"users": 300, "friendships": 1_000, "comments": 5_000, "ratings": 100_000,
+                  "watch_history": 200_000}
+CATALOGUE_TABLES = ("genres", "movies", "movie_genres", "people", "movie_cast")
+
+
+def load_version(feeds_folder: str, seed: int, as_of: dt.datetime, sizes: dict[str, int]) -> str:
+    """A version id fixed by the load's inputs, so a rerun targets the same version."""
+    key = repr((feeds_folder.rstrip("/"), seed, as_of.isoformat(), sorted(sizes.items()), MIN_VOTES,
+                CATALOGUE_SIZE))
+    return "load-" + hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
+def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEFAULT_SEED,
+              as_of: dt.datetime = DEFAULT_AS_OF, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Turn the four feeds into all ten tables and publish them as one snapshot.
+
+    The tables are written into a version folder that no reader trusts yet,
+    validated from the written copies (so nothing is computed twice), and
+    published by writing the manifest, with row counts and next ids, last.
+    A rerun with the same inputs finds the published version and returns its
+    manifest; after a stop part-way it rewrites the unpublished folder. A
+    load with any violation is refused and its report kept beside it.
+    Returns the manifest rows.
+    """
+    from cinemetry.operators import generate, quality, snapshots
+    from cinemetry.schema import KEYED_TABLES, LOAD_ORDER
+
+    sizes = {**ACTIVITY_SIZES, **(sizes or {})}
+    version = load_version(feeds_folder, seed, as_of, sizes)
+    if snapshots.is_published(spark, root, version):
+        return snapshots.manifest_rows(spark, root).where(F.col("version") == version)
+    build = CatalogueBuild(Feeds(spark, feeds_folder), seed, as_of).persist()
+    users = generate.users(spark, sizes["users"], seed, as_of)
+    written = snapshots.write_tables(spark, root, version, {
+        "genres": build.genres, "people": build.people, "users": users, "movies": build.movies})
+    paths = {name: path for name, path, _ in written}
+    movies = spark.read.parquet(paths["movies"])
+    users = spark.read.parquet(paths["users"])
+    written += snapshots.write_tables(spark, root, version, {
+        "movie_genres": catalogue_movie_genres(build.picked, spark.read.parquet(paths["genres"])),
+        "movie_cast": catalogue_cast(build.credits, build.picked, spark.read.parquet(paths["people"])),
+        "friendships": generate.friendships(users, sizes["friendships"], seed, as_of),
+        "comments": generate.comments(users, movies, sizes["comments"], seed, as_of),
+        "ratings": generate.ratings(users, movies, sizes["ratings"], seed, as_of),
+        "watch_history": generate.watch_history(users, movies, sizes["watch_history"], seed, as_of),
+    })
+    paths = {name: path for name, path, _ in written}
+    tables = {name: spark.read.parquet(paths[name]) for name in LOAD_ORDER}
+    quality.refuse_if_invalid(tables, f"{root.rstrip('/')}/reports/{version}")
+    ids = next_ids({n: (tables[n], KEYED_TABLES[n]) for n in KEYED_TABLES}).collect()
+    next_id = {r.table_name: {"next_id": r.next_id} for r in ids}
+    order = {name: i for i, name in enumerate(LOAD_ORDER)}
+    written.sort(key=lambda r: order[r[0]])
+    return snapshots.write_manifest(spark, root, version, written, next_id)
+
+
 # Jobs over a folder holding the four feeds.
 
 def etl_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,3 +331,18 @@ WITH p AS ({PICKED_MOVIES_SQL}), pe AS ({BUILD_PEOPLE_SQL}), c AS ({ETL_CAST_SQL
 SELECT CAST(p.rank AS BIGINT) AS movie_id, pe.person_id, c.cast_role
 FROM c JOIN pe ON pe.imdb_id = c.nconst JOIN p ON p.tconst = c.tconst
 """
+
+
+def etl_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load of the folder's feeds; (table_name, row_count) of the five catalogue tables."""
+    manifest = full_load(spark, folder, work_dir(spark, "catalogue"))
+    return manifest.where(F.col("table_name").isin(*CATALOGUE_TABLES)).select("table_name", "row_count")
+
+
+ETL_CATALOGUE_COUNTS_SQL = f"""
+SELECT 'genres' AS table_name, count(*) AS row_count FROM ({BUILD_GENRES_SQL})
+UNION ALL SELECT 'movies', count(*) FROM ({PICKED_MOVIES_SQL})
+UNION ALL SELECT 'movie_genres', count(*) FROM ({BUILD_MOVIE_GENRES_SQL})
+UNION ALL SELECT 'people', count(*) FROM ({BUILD_PEOPLE_SQL})
+UNION ALL SELECT 'movie_cast', count(*) FROM ({BUILD_MOVIE_CAST_SQL})
+"""

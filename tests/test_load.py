@@ -79,3 +79,34 @@ def test_hand_made_feeds(spark):
     assert people["nm3"].birth_year == 2027
     links = load.build_movie_cast(spark, folder).collect()
     assert len(links) == 2  # nm9 is missing from the name feed
+
+
+def test_full_load_publishes_once(spark, small_dir):
+    import tempfile
+
+    from cinemetry.operators import snapshots
+    from cinemetry.operators.quality import violations
+    root = tempfile.mkdtemp(prefix="catalogue-")
+    sizes = {"users": 50, "friendships": 200, "comments": 300, "ratings": 2000, "watch_history": 3000}
+    manifest = {r.table_name: r for r in load.full_load(spark, small_dir, root, sizes=sizes).collect()}
+    assert len(manifest) == 10
+    assert manifest["users"].row_count == 50 and manifest["watch_history"].row_count == 3000
+    assert manifest["movies"].next_id == manifest["movies"].row_count + 1
+    picked = duck_query(small_dir, load.PICKED_MOVIES_SQL)
+    assert manifest["movies"].row_count == len(picked)
+    tables = {n: snapshots.read_snapshot_table(spark, root, n) for n in manifest}
+    assert violations(tables).count() == 0
+    # A rerun finds the published version and writes nothing new.
+    again = {r.table_name: r.row_count for r in load.full_load(spark, small_dir, root, sizes=sizes).collect()}
+    assert again == {n: r.row_count for n, r in manifest.items()}
+    assert snapshots.manifest_rows(spark, root).select("version").distinct().count() == 1
+
+
+def test_etl_catalogue_counts(spark, small_dir):
+    got = {r.table_name: r.row_count for r in load.etl_catalogue(spark, small_dir).collect()}
+    expected = {
+        "genres": load.BUILD_GENRES_SQL, "movie_genres": load.BUILD_MOVIE_GENRES_SQL,
+        "people": load.BUILD_PEOPLE_SQL, "movie_cast": load.BUILD_MOVIE_CAST_SQL,
+        "movies": load.PICKED_MOVIES_SQL}
+    for name, sql in expected.items():
+        assert got[name] == len(duck_query(small_dir, sql)), name

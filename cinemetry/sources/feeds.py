@@ -47,7 +47,12 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One feed by name: landed Parquet when present, else the gzipped TSV file."""
     base = folder.rstrip("/")
     try:
-        df = spark.read.parquet(f"{base}/{name}.parquet")
+        if name in FEED_COLUMNS:
+            schema = ", ".join(f"`{c}` string" for c in FEED_COLUMNS[name])
+            df = spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
+            df.inputFiles()
+        else:
+            df = spark.read.parquet(f"{base}/{name}.parquet")
     except AnalysisException:
         df = read_tsv(spark, f"{base}/{name.replace('_', '.')}.tsv.gz")
     wanted = [c for c in FEED_COLUMNS.get(name, df.columns) if c in df.columns]

@@ -10,8 +10,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; filters and column choices later reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table; filters and column choices later reach the Parquet scan.
+
+    Catalogue tables are read with their declared schema, which spares the
+    driver from opening file footers to infer it; other tables are inferred.
+    """
+    from cinemetry.schema import TABLES
+
+    path = table_path(folder, name)
+    if name in TABLES:
+        return spark.read.schema(TABLES[name].struct).parquet(path)
+    return spark.read.parquet(path)
 
 
 class Tables:

@@ -151,9 +151,28 @@ def delete_blockers(tables: dict[str, DataFrame], doomed_movies: DataFrame) -> D
     return out.distinct() if out is not None else None
 
 
+def _row_failures(name: str) -> list[F.Column]:
+    """Every per-row rule of a table as a (possibly null) failed-rule name."""
+    table = TABLES[name]
+    failures = [F.when(_empty(c), F.lit(f"nn_{name}_{c.name}")) for c in table.columns if c.required]
+    failures += [F.when(~F.expr(pred), F.lit(rule)) for rule, t, pred in ROW_RULES if t == name]
+    for c in table.columns:
+        if c.max_chars is not None:
+            failures.append(F.when(F.length(c.name) > c.max_chars, F.lit(f"len_{name}_{c.name}")))
+        if c.max_digits is not None:
+            failures.append(F.when(F.abs(F.col(c.name).cast("long")) >= 10 ** c.max_digits,
+                                   F.lit(f"digits_{name}_{c.name}")))
+    return failures
+
+
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One report over every rule: (table_name, rule, row_key), each violation once."""
-    parts = [not_null_violations(tables), row_rule_violations(tables), length_violations(tables)]
+    """One report over every rule: (table_name, rule, row_key), each violation once.
+
+    Not-null, row and length rules share one scan per table; keys and
+    references add one aggregate or anti join each; a single distinct at the
+    end removes repeats.
+    """
+    parts = [_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES]
     fk = foreign_key_violations(tables)
     if fk is not None:
         parts.append(fk.select(*REPORT_COLUMNS))

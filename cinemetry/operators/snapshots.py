@@ -64,22 +64,29 @@ def is_published(spark: SparkSession, root: str, version: str) -> bool:
         return False
 
 
-def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]
-                 ) -> list[tuple[str, str, int]]:
+def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame],
+                 parallel: int = 4) -> list[tuple[str, str, int]]:
     """Write tables into a version folder (invisible until its manifest exists).
 
-    Returns (table_name, path, row_count); counts are observed during the write.
+    Independent tables are written as concurrent Spark jobs, so small tables
+    do not wait for large ones. Returns (table_name, path, row_count) in the
+    given order; counts are observed during the writes.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Observation
 
     base = f"{root.rstrip('/')}/v={version}"
-    rows = []
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{base}/{name}"
         obs = Observation(f"count_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows.append((name, path, int(obs.get["rows"])))
-    return rows
+        return name, path, int(obs.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return list(pool.map(write, tables.items()))
 
 
 def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tuple[str, str, int]],

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from cinemetry.operators.ids import next_ids, number_rows
 from cinemetry.session import work_dir
 from cinemetry.sources.feeds import Feeds
 
+log = logging.getLogger(__name__)
+
 MIN_VOTES = 1_000
 CATALOGUE_SIZE = 100_000
 TITLE_CHARS = 300
@@ -179,17 +183,27 @@ def load_version(feeds_folder: str, seed: int, as_of: dt.datetime, sizes: dict[s
     return "load-" + hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
+@dataclass
+class LoadResult:
+    """Outcome of a full load: the version, whether it was published, and the
+    staged tables' (table_name, path, row_count)."""
+    version: str
+    published: bool
+    tables: list[tuple[str, str, int]]
+    report_path: str | None = None
+
+
 def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEFAULT_SEED,
-              as_of: dt.datetime = DEFAULT_AS_OF, sizes: dict[str, int] | None = None) -> DataFrame:
+              as_of: dt.datetime = DEFAULT_AS_OF, sizes: dict[str, int] | None = None) -> LoadResult:
     """Turn the four feeds into all ten tables and publish them as one snapshot.
 
     The tables are written into a version folder that no reader trusts yet,
     validated from the written copies (so nothing is computed twice), and
     published by writing the manifest, with row counts and next ids, last.
-    A rerun with the same inputs finds the published version and returns its
-    manifest; after a stop part-way it rewrites the unpublished folder. A
-    load with any violation is refused and its report kept beside it.
-    Returns the manifest rows.
+    A rerun with the same inputs finds the published version and returns it;
+    after a stop part-way it rewrites the unpublished folder. A load with any
+    violation is refused: no manifest is written, so readers keep the previous
+    snapshot, and the violation report is kept under ``root/reports``.
     """
     from cinemetry.operators import generate, quality, snapshots
     from cinemetry.schema import KEYED_TABLES, LOAD_ORDER
@@ -197,7 +211,8 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     sizes = {**ACTIVITY_SIZES, **(sizes or {})}
     version = load_version(feeds_folder, seed, as_of, sizes)
     if snapshots.is_published(spark, root, version):
-        return snapshots.manifest_rows(spark, root).where(F.col("version") == version)
+        rows = snapshots.manifest_rows(spark, root).where(F.col("version") == version).collect()
+        return LoadResult(version, True, [(r.table_name, r.path, r.row_count) for r in rows])
     build = CatalogueBuild(Feeds(spark, feeds_folder), seed, as_of).persist()
     users = generate.users(spark, sizes["users"], seed, as_of)
     written = snapshots.write_tables(spark, root, version, {
@@ -215,12 +230,18 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     })
     paths = {name: path for name, path, _ in written}
     tables = {name: spark.read.parquet(paths[name]) for name in LOAD_ORDER}
-    quality.refuse_if_invalid(tables, f"{root.rstrip('/')}/reports/{version}")
-    ids = next_ids({n: (tables[n], KEYED_TABLES[n]) for n in KEYED_TABLES}).collect()
-    next_id = {r.table_name: {"next_id": r.next_id} for r in ids}
     order = {name: i for i, name in enumerate(LOAD_ORDER)}
     written.sort(key=lambda r: order[r[0]])
-    return snapshots.write_manifest(spark, root, version, written, next_id)
+    report_path = f"{root.rstrip('/')}/reports/{version}"
+    try:
+        quality.refuse_if_invalid(tables, report_path)
+    except quality.ValidationError:
+        log.warning("load %s refused: violations reported at %s", version, report_path)
+        return LoadResult(version, False, written, report_path)
+    ids = next_ids({n: (tables[n], KEYED_TABLES[n]) for n in KEYED_TABLES}).collect()
+    next_id = {r.table_name: {"next_id": r.next_id} for r in ids}
+    snapshots.write_manifest(spark, root, version, written, next_id)
+    return LoadResult(version, True, written)
 
 
 # Jobs over a folder holding the four feeds.
@@ -334,9 +355,14 @@ FROM c JOIN pe ON pe.imdb_id = c.nconst JOIN p ON p.tconst = c.tconst
 
 
 def etl_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load of the folder's feeds; (table_name, row_count) of the five catalogue tables."""
-    manifest = full_load(spark, folder, work_dir(spark, "catalogue"))
-    return manifest.where(F.col("table_name").isin(*CATALOGUE_TABLES)).select("table_name", "row_count")
+    """Full load of the folder's feeds; (table_name, row_count) of the five catalogue tables.
+
+    The counts are those of the built tables, whether or not validation let
+    the load be published.
+    """
+    result = full_load(spark, folder, work_dir(spark, "catalogue"))
+    rows = [(name, count) for name, _, count in result.tables if name in CATALOGUE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 ETL_CATALOGUE_COUNTS_SQL = f"""

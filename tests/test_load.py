@@ -88,7 +88,9 @@ def test_full_load_publishes_once(spark, small_dir):
     from cinemetry.operators.quality import violations
     root = tempfile.mkdtemp(prefix="catalogue-")
     sizes = {"users": 50, "friendships": 200, "comments": 300, "ratings": 2000, "watch_history": 3000}
-    manifest = {r.table_name: r for r in load.full_load(spark, small_dir, root, sizes=sizes).collect()}
+    result = load.full_load(spark, small_dir, root, sizes=sizes)
+    assert result.published
+    manifest = {r.table_name: r for r in snapshots.manifest_rows(spark, root).collect()}
     assert len(manifest) == 10
     assert manifest["users"].row_count == 50 and manifest["watch_history"].row_count == 3000
     assert manifest["movies"].next_id == manifest["movies"].row_count + 1
@@ -97,8 +99,9 @@ def test_full_load_publishes_once(spark, small_dir):
     tables = {n: snapshots.read_snapshot_table(spark, root, n) for n in manifest}
     assert violations(tables).count() == 0
     # A rerun finds the published version and writes nothing new.
-    again = {r.table_name: r.row_count for r in load.full_load(spark, small_dir, root, sizes=sizes).collect()}
-    assert again == {n: r.row_count for n, r in manifest.items()}
+    again = load.full_load(spark, small_dir, root, sizes=sizes)
+    assert again.version == result.version and again.published
+    assert {n: c for n, _, c in again.tables} == {n: r.row_count for n, r in manifest.items()}
     assert snapshots.manifest_rows(spark, root).select("version").distinct().count() == 1
 
 
@@ -110,3 +113,25 @@ def test_etl_catalogue_counts(spark, small_dir):
         "movies": load.PICKED_MOVIES_SQL}
     for name, sql in expected.items():
         assert got[name] == len(duck_query(small_dir, sql)), name
+
+
+def test_load_with_a_too_wide_runtime_is_refused(spark):
+    from cinemetry.operators import snapshots
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    _write_gz(os.path.join(folder, "title.basics.tsv.gz"),
+              ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
+               "endYear", "runtimeMinutes", "genres"],
+              [["tt01", "movie", "Long", "x", "0", "1990", "\\N", "12000", "Drama"],
+               ["tt02", "movie", "Short", "x", "0", "1991", "\\N", "90", "Drama"]])
+    _write_gz(os.path.join(folder, "title.ratings.tsv.gz"), ["tconst", "averageRating", "numVotes"],
+              [["tt01", "7", "5000"], ["tt02", "7", "4000"]])
+    _write_gz(os.path.join(folder, "title.principals.tsv.gz"),
+              ["tconst", "ordering", "nconst", "category", "job", "characters"], [])
+    _write_gz(os.path.join(folder, "name.basics.tsv.gz"),
+              ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"], [])
+    root = tempfile.mkdtemp(prefix="catalogue-")
+    sizes = {"users": 5, "friendships": 5, "comments": 5, "ratings": 5, "watch_history": 5}
+    result = load.full_load(spark, folder, root, sizes=sizes)
+    assert not result.published and snapshots.latest_version(spark, root) is None
+    report = spark.read.parquet(result.report_path).collect()
+    assert [(r.rule, r.row_key) for r in report] == [("digits_movies_runtime_min", "1")]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.draws import uniform
+from cinemetry.operators.ids import number_rows
 from cinemetry.plans.engagement import favourite_genres, latest_ratings
 from cinemetry.sources import Tables
 
@@ -85,8 +86,12 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
     catalogue = rated.select(F.lit(0).cast("long").alias("genre_id"), "movie_id", "quality")
     pools = (links.join(rated, "movie_id").select("genre_id", "movie_id", "quality")
              .unionByName(catalogue))
-    ranked = pools.withColumn("rank", F.row_number().over(
-        Window.partitionBy("genre_id").orderBy(F.desc("quality"), "movie_id")))
+    # Ranks within each pool come from one distributed numbering minus the pool's
+    # first number, so no pool (the whole catalogue among them) is sorted in one task.
+    numbered = number_rows(pools, [F.asc("genre_id"), F.desc("quality"), F.asc("movie_id")], "_pos")
+    starts = numbered.groupBy("genre_id").agg(F.min("_pos").alias("_start"))
+    ranked = (numbered.join(F.broadcast(starts), "genre_id")
+              .select("genre_id", "movie_id", "quality", (F.col("_pos") - F.col("_start") + 1).alias("rank")))
     favourite = favourite_genres(genres, movie_genres, watch_history).select("user_id", "genre_id")
     wanted = (users.select("user_id").distinct().join(favourite, "user_id", "left")
               .fillna(0, ["genre_id"]))

@@ -64,8 +64,14 @@ def movie_genre_links_by_title(movies: DataFrame, movie_genres: DataFrame, title
 
 
 def credited_people(principals: DataFrame, names: DataFrame) -> DataFrame:
-    """(tconst, nconst, cast_role, full_name, birth_year) for credits of known people."""
-    return mapped_credits(principals).join(clean_people(names), "nconst")
+    """(tconst, nconst, cast_role, full_name, birth_year) for credits of known people.
+
+    The name feed is cut to the credited people (a semi join) before it is
+    de-duplicated, so a lookup of one movie never shuffles the whole feed.
+    """
+    credits = mapped_credits(principals)
+    wanted = names.join(credits.select("nconst").distinct(), "nconst", "left_semi")
+    return credits.join(clean_people(wanted), "nconst")
 
 
 def movie_detail(movies: DataFrame, movie_genres: DataFrame, principals: DataFrame,

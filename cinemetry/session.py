@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of numbering and graph rounds are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -145,31 +145,40 @@ class AppendReport:
 
 
 def append_new_rows(spark: SparkSession, delivered: DataFrame, target: str, key: str,
-                    span: int) -> AppendReport:
+                    span: int | None = None, batch_rows: int = 10_000_000) -> AppendReport:
     """Append delivered rows to ``target`` in key-range batches, never adding a key twice.
 
-    Batch ``b`` covers keys ``[b * span, (b + 1) * span)`` in every load, so a
-    replay or a restart works on the same ranges. Each batch is de-duplicated
+    Batch ``b`` covers keys ``[b * span, (b + 1) * span)``. The span is fixed
+    for a target by its first load (given, or sized so a batch holds about
+    ``batch_rows`` delivered rows) and stored with the progress markers, so
+    replays and restarts work on the same ranges. Each batch is de-duplicated
     on ``key``, anti-joined with the target rows of its range (the range filter
-    reaches the Parquet scan) and appended; then a progress marker records the
-    batch's delivered row count and highest key. A rerun skips a batch whose
-    delivery is unchanged since its marker, and the anti join makes a batch
-    that stopped half-way, or that grew since, safe to run again.
+    reaches the Parquet scan) and appended; then a marker records the batch's
+    delivered row count and highest key. A rerun skips a batch whose delivery
+    is unchanged since its marker, and the anti join makes a batch that stopped
+    half-way, or that grew since, safe to run again.
     """
     from pyspark.sql import Observation
 
     progress = f"{target.rstrip('/')}/_progress"
+    try:
+        markers = spark.read.parquet(progress).collect()
+    except AnalysisException:
+        markers = []
+    if markers:
+        span = markers[0].span
+    elif span is None:
+        lo, hi, n = delivered.agg(F.min(key), F.max(key), F.count(key)).first()
+        if n == 0:
+            return AppendReport(0, 0, 0)
+        span = max(1, int((hi - lo + 1) * batch_rows // n))
+    done = {(r.batch, r.delivered, r.high) for r in markers}
     batch_no = F.floor(F.col(key) / span).cast("long")
     # One small row per batch: what was delivered for each key range.
     stats = (delivered.where(F.col(key).isNotNull())
              .groupBy(batch_no.alias("batch"))
              .agg(F.count(F.lit(1)).alias("delivered"), F.max(key).alias("high"))
              .orderBy("batch").collect())
-    try:
-        done = {(r.batch, r.delivered, r.high)
-                for r in spark.read.parquet(progress).select("batch", "delivered", "high").collect()}
-    except AnalysisException:
-        done = set()
     appended = skipped = 0
     for st in stats:
         if (st.batch, st.delivered, st.high) in done:
@@ -186,7 +195,7 @@ def append_new_rows(spark: SparkSession, delivered: DataFrame, target: str, key:
         rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target)
         n = int(obs.get["n"])
         appended += n
-        spark.createDataFrame([(st.batch, st.delivered, st.high, n)],
-                              "batch long, delivered long, high long, appended long") \
+        spark.createDataFrame([(st.batch, st.delivered, st.high, n, span)],
+                              "batch long, delivered long, high long, appended long, span long") \
             .write.mode("append").parquet(progress)
     return AppendReport(len(stats), skipped, appended)

@@ -209,11 +209,12 @@ def view_checked_write(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts
 
 
-def load_watch_history(spark: SparkSession, folder: str, span: int = 100_000) -> DataFrame:
-    """Append the delivered viewings in id-range batches; replays add nothing twice."""
+def load_watch_history(spark: SparkSession, folder: str, batch_rows: int = 100_000) -> DataFrame:
+    """Append the delivered viewings in id-range batches of about ``batch_rows`` rows;
+    replays and restarts add nothing twice."""
     target = work_dir(spark, "watch-history")
     delivered = Tables(spark, folder).watch_history
-    changes.append_new_rows(spark, delivered, target, "watch_id", span)
+    changes.append_new_rows(spark, delivered, target, "watch_id", batch_rows=batch_rows)
     return spark.read.parquet(target)
 
 

@@ -107,6 +107,15 @@ def test_append_survives_replay_and_restart(spark):
     assert again.skipped == 1
 
 
+def test_append_sizes_batches_from_rows(spark):
+    delivered = spark.range(1, 1001).select(F.col("id").alias("watch_id"), (F.col("id") % 7).alias("user_id"))
+    target = tempfile.mkdtemp() + "/viewings"
+    report = ops.append_new_rows(spark, delivered, target, "watch_id", batch_rows=250)
+    assert 4 <= report.batches <= 5 and report.rows_appended == 1000
+    again = ops.append_new_rows(spark, delivered.union(delivered), target, "watch_id", batch_rows=10)
+    assert again.rows_appended == 0 and spark.read.parquet(target).count() == 1000
+
+
 def test_update_and_delete_keep_unknown_rows(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "k long, s string")
     updated = ops.update_where(df, F.col("s") == "a", {"s": F.lit("b")})

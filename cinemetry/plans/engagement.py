@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinemetry.operators.changes import latest_per_key
 from cinemetry.sources import Tables
 
 
@@ -145,10 +146,8 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     combined map-side before the shuffle and the result does not depend on
     the order in which rows arrive.
     """
-    best = (ratings.where(F.col("score").isNotNull())
-            .groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_at", "score")).alias("b")))
-    return best.select("user_id", "movie_id", "b.score", "b.rated_at")
+    return latest_per_key(ratings.where(F.col("score").isNotNull()), ["user_id", "movie_id"],
+                          ["rated_at", "score"], ["score", "rated_at"])
 
 
 # Jobs over a folder of tables.

@@ -13,13 +13,12 @@ time trigger with the same code.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinemetry.operators.changes import latest_per_key
 from cinemetry.schema import TABLES
 
 BATCH_COLUMN = "batch_id"
@@ -190,14 +189,10 @@ def run_ratings_upsert(spark: SparkSession, source: str, checkpoint: str, log: s
 
 
 def latest(ratings: DataFrame) -> DataFrame:
-    best = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "score")).alias("b"))
-    return best.select("user_id", "movie_id", F.col("b.score").alias("score"), F.col("b.rated_at").alias("rated_at"))
+    """Latest rating per (user, movie), ties by the higher score."""
+    return latest_per_key(ratings, ["user_id", "movie_id"], ["rated_at", "score"], ["score", "rated_at"])
 
 
 def merged_ratings(spark: SparkSession, log: str) -> DataFrame:
     rows = read_batches(spark, log, TABLES["ratings"].struct)
     return latest(rows.drop(BATCH_COLUMN))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

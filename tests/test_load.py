@@ -135,3 +135,14 @@ def test_load_with_a_too_wide_runtime_is_refused(spark):
     assert not result.published and snapshots.latest_version(spark, root) is None
     report = spark.read.parquet(result.report_path).collect()
     assert [(r.rule, r.row_key) for r in report] == [("digits_movies_runtime_min", "1")]
+
+
+def test_land_feed_keeps_every_row(spark):
+    from cinemetry.sources.feeds import land_feed, read_feed
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    rows = [[f"tt{i:02d}", "7.0", str(i * 100)] for i in range(50)]
+    _write_gz(os.path.join(folder, "title.ratings.tsv.gz"), ["tconst", "averageRating", "numVotes"], rows)
+    landed = os.path.join(tempfile.mkdtemp(prefix="landed-"), "title_ratings.parquet")
+    assert land_feed(spark, os.path.join(folder, "title.ratings.tsv.gz"), landed, 4) == 50
+    back = read_feed(spark, os.path.dirname(landed), "title_ratings")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows)

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from cinemetry.functions.credits import clean_people, mapped_credits
 from cinemetry.functions.draws import uniform, uniform_int, weighted_choice
 from cinemetry.functions.numbers import parse_int
+from cinemetry.operators import generate, quality, snapshots
 from cinemetry.operators.ids import next_ids, number_rows
+from cinemetry.schema import KEYED_TABLES, LOAD_ORDER
 from cinemetry.session import work_dir
 from cinemetry.sources.feeds import Feeds
 
@@ -205,9 +207,6 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     violation is refused: no manifest is written, so readers keep the previous
     snapshot, and the violation report is kept under ``root/reports``.
     """
-    from cinemetry.operators import generate, quality, snapshots
-    from cinemetry.schema import KEYED_TABLES, LOAD_ORDER
-
     sizes = {**ACTIVITY_SIZES, **(sizes or {})}
     version = load_version(feeds_folder, seed, as_of, sizes)
     if snapshots.is_published(spark, root, version):
@@ -238,6 +237,8 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     except quality.ValidationError:
         log.warning("load %s refused: violations reported at %s", version, report_path)
         return LoadResult(version, False, written, report_path)
+    finally:
+        build.picked.unpersist()
     ids = next_ids({n: (tables[n], KEYED_TABLES[n]) for n in KEYED_TABLES}).collect()
     next_id = {r.table_name: {"next_id": r.next_id} for r in ids}
     snapshots.write_manifest(spark, root, version, written, next_id)

@@ -165,17 +165,31 @@ def _row_failures(name: str) -> list[F.Column]:
     return failures
 
 
+def _table_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Row rules and references of one table in a single pass over it.
+
+    Each reference is a left join with the parent's distinct keys; a child value
+    that finds no key fails its rule. Small parents are broadcast by adaptive
+    execution, so the table is read once whatever its number of references.
+    """
+    df = tables[name]
+    failures = _row_failures(name)
+    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == name and f.parent in tables):
+        ref = f"_ref{i}"
+        parents = tables[fk.parent].select(F.col(fk.parent_column).alias(ref)).distinct()
+        df = df.join(parents, F.col(fk.column) == F.col(ref), "left")
+        failures.append(F.when(F.col(fk.column).isNotNull() & F.col(ref).isNull(), F.lit(fk.rule)))
+    return _rule_rows(name, df, failures)
+
+
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One report over every rule: (table_name, rule, row_key), each violation once.
 
-    Not-null, row and length rules share one scan per table; keys and
-    references add one aggregate or anti join each; a single distinct at the
-    end removes repeats.
+    Not-null, row, length and reference rules share one pass per table; key
+    uniqueness adds one aggregate per key; a single distinct at the end removes
+    repeats.
     """
-    parts = [_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES]
-    fk = foreign_key_violations(tables)
-    if fk is not None:
-        parts.append(fk.select(*REPORT_COLUMNS))
+    parts = [_table_violations(name, tables) for name in tables if name in TABLES]
     dup = key_duplicates(tables)
     if dup is not None:
         parts.append(dup.select("table_name", "rule", F.col("key_value").alias("row_key")))

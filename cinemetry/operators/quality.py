@@ -25,10 +25,10 @@ from cinemetry.schema import Column as Declared
 REPORT_COLUMNS = ["table_name", "rule", "row_key"]
 
 
-def _union(frames: list[DataFrame], empty_like: DataFrame | None = None) -> DataFrame | None:
+def _union(frames: list[DataFrame | None]) -> DataFrame | None:
     frames = [f for f in frames if f is not None]
     if not frames:
-        return empty_like
+        return None
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

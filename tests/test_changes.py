@@ -121,3 +121,15 @@ def test_update_and_delete_keep_unknown_rows(spark):
     updated = ops.update_where(df, F.col("s") == "a", {"s": F.lit("b")})
     assert sorted((r.k, r.s) for r in updated.collect()) == [(1, "b"), (2, None)]
     assert ops.delete_where(df, F.col("s") == "a").count() == 1
+
+
+def test_write_through_view_splits_rows(spark):
+    movies = spark.createDataFrame([(1, "tt1", "A", 2000, 90, "HD", "AVAILABLE", NOW),
+                                    (2, "tt2", "B", 2000, 90, "HD", "archived", NOW),
+                                    (3, "tt3", "C", 2000, 90, "HD", None, NOW)], MOVIE_SCHEMA)
+    target = tempfile.mkdtemp() + "/available"
+    verdicts, rejected = changes.write_through_view(spark, movies, target)
+    assert {r.movie_id: r.accepted for r in verdicts.collect()} == {1: True, 2: False, 3: False}
+    assert rejected == 2
+    assert [r.movie_id for r in spark.read.parquet(target).collect()] == [1]
+    assert sorted(r.movie_id for r in spark.read.parquet(target + "_rejected").collect()) == [2, 3]

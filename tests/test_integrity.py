@@ -68,3 +68,16 @@ def test_quarantine_is_idempotent(spark, odd_dir):
     again, bad_again = quality.split_viewings(good, t.users, t.movies)
     assert bad_again.count() == 0 and again.count() == good.count()
     assert bad.where("size(failed_rules) = 0").count() == 0
+
+
+def test_bad_viewings_carry_their_rules(spark):
+    watch = spark.createDataFrame(
+        [(1, 1, 1, NOW, 10), (1, 1, 1, NOW, 10), (2, None, 1, NOW, 5), (3, 1, 9, NOW, -1), (4, 1, 1, None, None)],
+        "watch_id long, user_id long, movie_id long, watched_at timestamp_ntz, seconds_watched long")
+    users = spark.createDataFrame([(1,)], "user_id long")
+    movies = spark.createDataFrame([(1,)], "movie_id long")
+    good, bad = quality.split_viewings(watch, users, movies)
+    assert [r.watch_id for r in good.collect()] == [1]
+    rules = {r.watch_id: sorted(r.failed_rules) for r in bad.collect()}
+    assert rules == {2: ["nn_watch_history_user_id"], 3: ["ck_watch_seconds", "fk_watch_movie"],
+                     4: ["nn_watch_history_watched_at"]}

@@ -209,7 +209,7 @@ def refuse_if_invalid(tables: dict[str, DataFrame], report_path: str | None = No
     """Write the violation report (when a path is given) and raise if it has any row."""
     report = violations(tables)
     if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+        report.write.parquet(report_path)
         report = report.sparkSession.read.parquet(report_path)
     count = report.count()
     if count:

@@ -66,7 +66,7 @@ def is_published(spark: SparkSession, root: str, version: str) -> bool:
 
 def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame],
                  parallel: int = 4) -> list[tuple[str, str, int]]:
-    """Write tables into a version folder (invisible until its manifest exists).
+    """Write tables into new folders of a version (invisible until its manifest exists).
 
     Independent tables are written as concurrent Spark jobs, so small tables
     do not wait for large ones. Returns (table_name, path, row_count) in the
@@ -80,9 +80,11 @@ def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str,
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
-        path = f"{base}/{name}"
+        # A fresh folder per attempt: a rerun after a stop never touches what an
+        # earlier attempt left; the manifest names the folders that count.
+        path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"count_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return name, path, int(obs.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
@@ -97,7 +99,7 @@ def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tupl
         [(version, n, p, c, extra.get(n, {}).get("next_id")) for n, p, c in rows],
         "version string, table_name string, path string, row_count bigint, next_id bigint")
     path = f"{root.rstrip('/')}/v={version}/{MANIFEST}"
-    manifest.coalesce(1).write.mode("overwrite").parquet(path)
+    manifest.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 

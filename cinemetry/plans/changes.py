@@ -110,10 +110,10 @@ def write_through_view(spark: SparkSession, batch: DataFrame, target: str) -> tu
     """
     accepted = F.coalesce(F.upper("status") == "AVAILABLE", F.lit(False))
     judged = batch.withColumn("accepted", accepted)
-    judged.where("accepted").drop("accepted").write.mode("overwrite").parquet(target)
+    judged.where("accepted").drop("accepted").write.parquet(target)
     rejected = judged.where(~F.col("accepted")).drop("accepted")
     obs = Observation("rejected")
-    rejected.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target + "_rejected")
+    rejected.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(target + "_rejected")
     return judged.select("movie_id", "accepted"), int(obs.get["n"])
 
 

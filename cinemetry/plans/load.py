@@ -231,7 +231,7 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     tables = {name: spark.read.parquet(paths[name]) for name in LOAD_ORDER}
     order = {name: i for i, name in enumerate(LOAD_ORDER)}
     written.sort(key=lambda r: order[r[0]])
-    report_path = f"{root.rstrip('/')}/reports/{version}"
+    report_path = f"{root.rstrip('/')}/reports/{version}-{snapshots.new_version()}"
     try:
         quality.refuse_if_invalid(tables, report_path)
     except quality.ValidationError:

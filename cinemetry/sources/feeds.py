@@ -62,7 +62,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def land_feed(spark: SparkSession, tsv_path: str, target: str, partitions: int) -> int:
     """Copy a gzipped feed to Parquet spread over ``partitions`` files; returns rows written."""
     df = read_tsv(spark, tsv_path).repartition(partitions)
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return spark.read.parquet(target).count()
 
 

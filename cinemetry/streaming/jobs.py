@@ -2,9 +2,10 @@
 
 All jobs read a folder of Parquet files as a file stream, keep their progress
 and state in a checkpoint folder, and write through ``foreachBatch`` into
-folders keyed by the micro-batch id. A replayed micro-batch (after a failure)
-overwrites its own folder, so each sink is exactly-once, and a restart with the
-same checkpoint resumes where the last committed batch ended.
+folders keyed by the micro-batch id and a fresh attempt id. A micro-batch
+replayed after a failure writes a new attempt and readers keep only the latest
+attempt of each batch, so each sink is exactly-once without deleting anything,
+and a restart with the same checkpoint resumes after the last committed batch.
 
 ``trigger(availableNow=True)`` processes what is present and stops, which
 suits scheduled runs and tests; a long-running deployment uses a processing
@@ -13,6 +14,9 @@ time trigger with the same code.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from cinemetry.operators.changes import latest_per_key
 from cinemetry.schema import TABLES
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def file_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -37,12 +42,18 @@ def table_glob(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}[.]parquet"
 
 
+def batch_path(target: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+    return f"{target.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
+
+
 def _batch_writer(target: str, transform):
-    """foreachBatch function writing ``transform(batch)`` to ``target/batch_id=<id>``."""
+    """foreachBatch function writing ``transform(batch)`` to a new attempt folder of the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch)
         if out is not None:
-            out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+            out.write.parquet(batch_path(target, batch_id))
     return write
 
 
@@ -53,9 +64,12 @@ def _run(query) -> None:
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """All rows written by a batch sink, with their batch_id; empty when nothing was written."""
     try:
-        return spark.read.parquet(target)
+        rows = spark.read.parquet(target)
     except AnalysisException:
         return spark.createDataFrame([], schema.add(BATCH_COLUMN, "long"))
+    # One small row per micro-batch: the attempt that counts is the latest.
+    latest = rows.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(F.broadcast(latest), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 # Per-user viewing counts.
@@ -149,10 +163,9 @@ def run_comment_ingest(spark: SparkSession, source: str, movies: DataFrame, user
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = split_comments(batch, movies, users).persist()
-        tagged.where(F.size("failed_rules") == 0).select(*columns) \
-            .write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        tagged.where(F.size("failed_rules") == 0).select(*columns).write.parquet(batch_path(target, batch_id))
         tagged.where(F.size("failed_rules") > 0).select(*columns, "failed_rules") \
-            .write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
+            .write.parquet(batch_path(quarantine, batch_id))
         tagged.unpersist()
 
     q = (file_stream(spark, source, "comments", files_per_trigger)

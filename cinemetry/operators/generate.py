@@ -54,6 +54,11 @@ def indexed(df: DataFrame, key: str) -> DataFrame:
     return number_rows(keys, [key], "idx", start=0).select("idx", key)
 
 
+def dense_index(df: DataFrame, key: str, *extra: str) -> DataFrame:
+    """(idx, key, ...) for a table whose keys are already 1..n, as a fresh load issues them."""
+    return df.select((F.col(key) - 1).alias("idx"), key, *extra)
+
+
 def users(spark: SparkSession, n: int = 300, seed: int = 42, as_of: dt.datetime = dt.datetime(2027, 1, 1)
           ) -> DataFrame:
     """n users with unique usernames and emails, 95% active, created in the 3 years before as_of."""
@@ -79,7 +84,7 @@ def _pair_of(k: F.Column, u_count: int) -> tuple[F.Column, F.Column]:
 
 
 def friendships(user_rows: DataFrame, n: int = 1000, seed: int = 42,
-                as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+                as_of: dt.datetime = dt.datetime(2027, 1, 1), user_index: DataFrame | None = None) -> DataFrame:
     """min(n, U*(U-1)) distinct ordered pairs of different users.
 
     Pair indexes are drawn uniformly; the first occurrence of each pair in draw
@@ -88,7 +93,7 @@ def friendships(user_rows: DataFrame, n: int = 1000, seed: int = 42,
     order instead, so the work stays proportional to n.
     """
     spark = user_rows.sparkSession
-    idx = indexed(user_rows, "user_id")
+    idx = user_index if user_index is not None else indexed(user_rows, "user_id")
     u_count = idx.count()
     pairs_total = u_count * (u_count - 1)
     n = min(n, pairs_total)
@@ -129,7 +134,8 @@ def sentence(seed: int, key: str) -> F.Column:
 
 
 def comments(user_rows: DataFrame, movie_rows: DataFrame, n: int = 5000, seed: int = 42,
-             as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+             as_of: dt.datetime = dt.datetime(2027, 1, 1), user_index: DataFrame | None = None,
+             movie_index: DataFrame | None = None) -> DataFrame:
     """n comments; a comment on a movie that already has one is a reply with probability 0.3.
 
     A reply's parent is drawn uniformly among the earlier comments of the same
@@ -137,7 +143,8 @@ def comments(user_rows: DataFrame, movie_rows: DataFrame, n: int = 5000, seed: i
     and the parent is found by an equi-join on (movie, position).
     """
     spark = user_rows.sparkSession
-    u_idx, m_idx = indexed(user_rows, "user_id"), indexed(movie_rows, "movie_id")
+    u_idx = user_index if user_index is not None else indexed(user_rows, "user_id")
+    m_idx = (movie_index if movie_index is not None else indexed(movie_rows, "movie_id")).select("idx", "movie_id")
     u_count, m_count = u_idx.count(), m_idx.count()
     base = spark.range(1, n + 1).select(
         F.col("id").alias("comment_id"),
@@ -159,10 +166,12 @@ def comments(user_rows: DataFrame, movie_rows: DataFrame, n: int = 5000, seed: i
 
 
 def ratings(user_rows: DataFrame, movie_rows: DataFrame, n: int = 100_000, seed: int = 42,
-            as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+            as_of: dt.datetime = dt.datetime(2027, 1, 1), user_index: DataFrame | None = None,
+            movie_index: DataFrame | None = None) -> DataFrame:
     """Up to n distinct (user, movie) pairs: the first distinct pairs of 5n uniform draws."""
     spark = user_rows.sparkSession
-    u_idx, m_idx = indexed(user_rows, "user_id"), indexed(movie_rows, "movie_id")
+    u_idx = user_index if user_index is not None else indexed(user_rows, "user_id")
+    m_idx = (movie_index if movie_index is not None else indexed(movie_rows, "movie_id")).select("idx", "movie_id")
     u_count, m_count = u_idx.count(), m_idx.count()
     if u_count == 0 or m_count == 0:
         return spark.createDataFrame([], "user_id long, movie_id long, score int, rated_at timestamp_ntz")
@@ -179,12 +188,20 @@ def ratings(user_rows: DataFrame, movie_rows: DataFrame, n: int = 100_000, seed:
 
 
 def watch_history(user_rows: DataFrame, movie_rows: DataFrame, n: int = 200_000, seed: int = 42,
-                  as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
-    """n viewings; watched seconds uniform in 0..runtime*60, so never longer than the movie."""
+                  as_of: dt.datetime = dt.datetime(2027, 1, 1), user_index: DataFrame | None = None,
+                  playable_index: DataFrame | None = None) -> DataFrame:
+    """n viewings; watched seconds uniform in 0..runtime*60, so never longer than the movie.
+
+    ``playable_index`` may give (idx, movie_id, runtime_min) over the movies with a
+    positive running time, numbered 0..n-1.
+    """
     spark = user_rows.sparkSession
-    u_idx = indexed(user_rows, "user_id")
-    playable = movie_rows.where(F.col("runtime_min") > 0).select("movie_id", "runtime_min")
-    m_idx = number_rows(playable, ["movie_id", "runtime_min"], "idx", start=0)
+    u_idx = user_index if user_index is not None else indexed(user_rows, "user_id")
+    if playable_index is not None:
+        m_idx = playable_index
+    else:
+        playable = movie_rows.where(F.col("runtime_min") > 0).select("movie_id", "runtime_min")
+        m_idx = number_rows(playable, ["movie_id", "runtime_min"], "idx", start=0)
     u_count, m_count = u_idx.count(), m_idx.count()
     base = spark.range(1, n + 1).select(
         F.col("id").alias("watch_id"),

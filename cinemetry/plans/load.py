@@ -219,13 +219,18 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     paths = {name: path for name, path, _ in written}
     movies = spark.read.parquet(paths["movies"])
     users = spark.read.parquet(paths["users"])
+    # A load numbers users and movies 1..n, and every kept movie has a positive
+    # running time, so the draw indexes need no extra numbering pass.
+    u_idx = generate.dense_index(users, "user_id")
+    m_idx = generate.dense_index(movies, "movie_id", "runtime_min")
     written += snapshots.write_tables(spark, root, version, {
         "movie_genres": catalogue_movie_genres(build.picked, spark.read.parquet(paths["genres"])),
         "movie_cast": catalogue_cast(build.credits, build.picked, spark.read.parquet(paths["people"])),
-        "friendships": generate.friendships(users, sizes["friendships"], seed, as_of),
-        "comments": generate.comments(users, movies, sizes["comments"], seed, as_of),
-        "ratings": generate.ratings(users, movies, sizes["ratings"], seed, as_of),
-        "watch_history": generate.watch_history(users, movies, sizes["watch_history"], seed, as_of),
+        "friendships": generate.friendships(users, sizes["friendships"], seed, as_of, user_index=u_idx),
+        "comments": generate.comments(users, movies, sizes["comments"], seed, as_of, u_idx, m_idx),
+        "ratings": generate.ratings(users, movies, sizes["ratings"], seed, as_of, u_idx, m_idx),
+        "watch_history": generate.watch_history(users, movies, sizes["watch_history"], seed, as_of, u_idx,
+                                                m_idx),
     })
     paths = {name: path for name, path, _ in written}
     tables = {name: spark.read.parquet(paths[name]) for name in LOAD_ORDER}

@@ -94,3 +94,15 @@ def test_movie_attribute_shares(spark):
                                  jobs.gen_watch_history, jobs.gen_movie_attributes])
 def test_jobs_read_the_folder(spark, small_dir, job):
     assert job(spark, small_dir).count() > 0
+
+
+def test_dense_index_matches_numbering(spark):
+    users = generate.users(spark, 40)
+    movies = spark.range(1, 31).select(F.col("id").alias("movie_id"), F.lit(100).alias("runtime_min"))
+    u_idx, m_idx = generate.dense_index(users, "user_id"), generate.dense_index(movies, "movie_id", "runtime_min")
+    plain = generate.watch_history(users, movies, 500).orderBy("watch_id").collect()
+    fast = generate.watch_history(users, movies, 500, user_index=u_idx, playable_index=m_idx).orderBy("watch_id").collect()
+    assert plain == fast
+    plain = generate.ratings(users, movies, 300).orderBy("user_id", "movie_id").collect()
+    fast = generate.ratings(users, movies, 300, user_index=u_idx, movie_index=m_idx).orderBy("user_id", "movie_id").collect()
+    assert plain == fast

@@ -110,13 +110,17 @@ def run_hourly_viewings(spark: SparkSession, source: str, checkpoint: str, targe
     appended per batch; :func:`current_hourly_viewings` keeps each hour's
     latest value.
     """
+    # Event time is the zone-less wall clock read as UTC, so hours follow the
+    # catalogue's clock whatever the session time zone is.
+    zone = spark.conf.get("spark.sql.session.timeZone")
     events = (file_stream(spark, source, "watch_history", files_per_trigger)
               .where(F.col("watched_at").isNotNull())
-              .withColumn("event_time", F.col("watched_at").cast("timestamp"))
+              .withColumn("event_time", F.timestamp_seconds(F.unix_timestamp("watched_at")))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["watch_id"]))
     hourly = events.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("viewings"))
-    q = (hourly.select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "viewings")
+    hour = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("window.start").cast("timestamp_ntz"))
+    q = (hourly.select(hour.alias("hour"), "viewings")
          .writeStream.outputMode("update")
          .foreachBatch(_batch_writer(target, lambda b: b))
          .option("checkpointLocation", checkpoint)

@@ -93,3 +93,20 @@ def test_hourly_drops_rows_beyond_lateness(spark):
     got = {r.hour: r.viewings for r in jobs.current_hourly_viewings(spark, f"{base}/out").collect()}
     assert got[dt.datetime(2026, 3, 1, 12)] == 1
     assert got[dt.datetime(2026, 3, 4, 11)] == 1 and got[dt.datetime(2026, 3, 4, 12)] == 2
+
+
+def test_hourly_counts_ignore_session_zone(spark):
+    import datetime as dt
+    base = tempfile.mkdtemp()
+    schema = "watch_id long, user_id long, movie_id long, watched_at timestamp_ntz, seconds_watched long"
+    rows = [(1, 1, 1, dt.datetime(2026, 3, 1, 12, 40), 5), (2, 1, 1, dt.datetime(2026, 3, 1, 12, 10), 5),
+            (3, 1, 1, dt.datetime(2026, 3, 1, 13, 5), 5)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/in/a")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        jobs.run_hourly_viewings(spark, f"{base}/in/*", f"{base}/ck", f"{base}/out")
+        got = {r.hour: r.viewings for r in jobs.current_hourly_viewings(spark, f"{base}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {dt.datetime(2026, 3, 1, 12): 2, dt.datetime(2026, 3, 1, 13): 1}

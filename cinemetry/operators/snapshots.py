@@ -93,11 +93,15 @@ def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str,
 
 def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tuple[str, str, int]],
                    extra: dict[str, dict] | None = None) -> DataFrame:
-    """Publish a version: the manifest is the last thing written."""
+    """Publish a version: the manifest, with each table's path, row count, next free
+    id and description, is the last thing written."""
+    from cinemetry.schema import TABLES
+
     extra = extra or {}
     manifest = spark.createDataFrame(
-        [(version, n, p, c, extra.get(n, {}).get("next_id")) for n, p, c in rows],
-        "version string, table_name string, path string, row_count bigint, next_id bigint")
+        [(version, n, p, c, extra.get(n, {}).get("next_id"), TABLES[n].comment if n in TABLES else None)
+         for n, p, c in rows],
+        "version string, table_name string, path string, row_count bigint, next_id bigint, comment string")
     path = f"{root.rstrip('/')}/v={version}/{MANIFEST}"
     manifest.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)

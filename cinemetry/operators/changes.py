@@ -37,17 +37,18 @@ def delete_referencing(child: DataFrame, column: str, keys: DataFrame, key: str)
                       F.col(column) == F.col("_gone"), "left_anti")
 
 
-def fill_defaults(batch: DataFrame, table: str, as_of: Column | None = None) -> DataFrame:
+def fill_defaults(batch: DataFrame, table: str, as_of: Column | None = None, cast: bool = True) -> DataFrame:
     """Give a batch the declared columns, filling *omitted* ones with their defaults.
 
-    A column present in the batch keeps its values, nulls included. Time
-    defaults use ``as_of`` (the current local time when not given).
+    A column present in the batch keeps its values, nulls included (cast to the
+    declared type unless ``cast`` is false). Time defaults use ``as_of`` (the
+    current local time when not given).
     """
     now = as_of if as_of is not None else F.localtimestamp()
     cols = []
     for c in TABLES[table].columns:
         if c.name in batch.columns:
-            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
+            cols.append((F.col(c.name).cast(c.dtype) if cast else F.col(c.name)).alias(c.name))
         elif c.default is None:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
         elif c.default == "localtimestamp()":

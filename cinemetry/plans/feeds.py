@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.numbers import parse_int
+from cinemetry.operators.changes import fill_defaults
 from cinemetry.schema import TABLES
 from cinemetry.session import work_dir
 from cinemetry.sources.feeds import Feeds
@@ -85,7 +86,7 @@ def conform(batch: DataFrame, table: str, as_of: F.Column | None = None) -> Data
     ``try_cast``, so unparseable values become null instead of failing the job.
     The description of each column travels in its metadata (``comment``).
     """
-    filled = _fill_text(batch, table, as_of)
+    filled = fill_defaults(batch, table, as_of, cast=False)
     out = []
     for c in TABLES[table].columns:
         value = F.col(c.name)
@@ -97,23 +98,6 @@ def conform(batch: DataFrame, table: str, as_of: F.Column | None = None) -> Data
     return filled.select(*out)
 
 
-def _fill_text(batch: DataFrame, table: str, as_of: F.Column | None) -> DataFrame:
-    present = set(batch.columns)
-    missing = [c for c in TABLES[table].columns if c.name not in present]
-    if not missing:
-        return batch
-    now = as_of if as_of is not None else F.localtimestamp()
-    extra = {}
-    for c in missing:
-        if c.default is None:
-            extra[c.name] = F.lit(None).cast(c.dtype)
-        elif c.default == "localtimestamp()":
-            extra[c.name] = now.cast(c.dtype)
-        else:
-            extra[c.name] = F.expr(c.default).cast(c.dtype)
-    return batch.withColumns(extra)
-
-
 def feed_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     report, quarantine = parse_report({name: getattr(feeds, name)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinemetry.operators import snapshots
 from cinemetry.operators.changes import latest_per_key
 from cinemetry.schema import TABLES
 
@@ -210,6 +211,43 @@ def latest(ratings: DataFrame) -> DataFrame:
     return latest_per_key(ratings, ["user_id", "movie_id"], ["rated_at", "score"], ["score", "rated_at"])
 
 
-def merged_ratings(spark: SparkSession, log: str) -> DataFrame:
+def merged_ratings(spark: SparkSession, log: str, base_root: str | None = None) -> DataFrame:
+    """The ratings table: the latest compacted base (if any) merged with newer log batches."""
     rows = read_batches(spark, log, TABLES["ratings"].struct)
-    return latest(rows.drop(BATCH_COLUMN))
+    base, through = _compacted_base(spark, base_root)
+    if base is None:
+        return latest(rows.drop(BATCH_COLUMN))
+    newer = rows.where(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN)
+    return latest(base.unionByName(newer))
+
+
+def _compacted_base(spark: SparkSession, base_root: str | None) -> tuple[DataFrame | None, int]:
+    if base_root is None:
+        return None, -1
+    paths = snapshots.table_paths(spark, base_root)
+    if not paths:
+        return None, -1
+    through = spark.read.parquet(paths["covered"]).first()["through_batch"]
+    return spark.read.parquet(paths["ratings"]), through
+
+
+def compact_ratings(spark: SparkSession, log: str, base_root: str) -> int:
+    """Fold the change log into a new base snapshot; returns the last batch it covers.
+
+    Readers that pass ``base_root`` to :func:`merged_ratings` then merge only
+    the batches written after it, so reading stays proportional to the table
+    plus recent changes. Nothing is deleted; older log folders can be expired
+    by the owner of the log once a base covers them.
+    """
+    rows = read_batches(spark, log, TABLES["ratings"].struct)
+    through = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return -1
+    base, previous = _compacted_base(spark, base_root)
+    if through <= previous:
+        return previous
+    upto = rows.where((F.col(BATCH_COLUMN) > previous) & (F.col(BATCH_COLUMN) <= through)).drop(BATCH_COLUMN)
+    merged = latest(upto if base is None else base.unionByName(upto))
+    covered = spark.createDataFrame([(int(through),)], "through_batch long")
+    snapshots.publish(spark, base_root, {"ratings": merged, "covered": covered})
+    return int(through)

@@ -110,3 +110,23 @@ def test_hourly_counts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {dt.datetime(2026, 3, 1, 12): 2, dt.datetime(2026, 3, 1, 13): 1}
+
+
+def test_compacted_ratings_equal_the_full_merge(spark, sf_dir):
+    ratings = spark.read.parquet(f"{sf_dir}/ratings.parquet")
+    staging = tempfile.mkdtemp()
+    parts = split_into_files(ratings, staging, "movie_id", 4)
+    source = tempfile.mkdtemp() + "/in"
+    base = tempfile.mkdtemp()
+    for p in parts[:2]:
+        spark.read.parquet(p).write.mode("append").parquet(source)
+    jobs.run_ratings_upsert(spark, source, f"{base}/ck", f"{base}/log", files_per_trigger=1)
+    assert jobs.compact_ratings(spark, f"{base}/log", f"{base}/base") >= 0
+    for p in parts[2:]:
+        spark.read.parquet(p).write.mode("append").parquet(source)
+    jobs.run_ratings_upsert(spark, source, f"{base}/ck", f"{base}/log", files_per_trigger=1)
+    with_base = jobs.merged_ratings(spark, f"{base}/log", f"{base}/base")
+    assert_same_rows(with_base, duck_query(sf_dir, streams.LATEST_RATINGS_SQL))
+    jobs.compact_ratings(spark, f"{base}/log", f"{base}/base")
+    assert_same_rows(jobs.merged_ratings(spark, f"{base}/log", f"{base}/base"),
+                     duck_query(sf_dir, streams.LATEST_RATINGS_SQL))

@@ -109,28 +109,34 @@ def _break_cycles(finished: DataFrame, linked: DataFrame, open_nodes: int) -> Da
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component): the smallest vertex id reachable from each vertex.
 
-    Edges are taken without direction. Each round gives every vertex the
-    smallest label among itself and its neighbours, then shortcuts a vertex to
-    its label's label, which roughly halves long paths per round.
+    Edges are taken without direction. Two steps alternate until nothing changes:
+    every vertex hands the smallest vertex it knows first to its larger neighbours,
+    then to itself and its smaller ones. Groups end up as stars around their
+    smallest vertex, in a number of rounds that grows with the logarithm of the
+    longest path. Each step reduces edges before it joins them, so a vertex with
+    very many neighbours is not gathered in one task.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct())
-    both = _freeze(both)
-    labels = _freeze(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-                     .withColumnRenamed("a", "v"))
+    ids = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    state = _freeze(ids.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    loops = state.where("a = b").select("a")
+    state, before = state.where("a > b"), None
     while True:
-        via_neighbours = (both.join(labels.withColumnRenamed("v", "b"), "b")
-                          .groupBy("a").agg(F.min("label").alias("n_label"))
-                          .withColumnRenamed("a", "v"))
-        merged = (labels.join(via_neighbours, "v", "left")
-                  .select("v", F.least("label", F.coalesce("n_label", "label")).alias("label")))
-        hop = merged.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
-        shortcut = (merged.join(hop, F.col("label") == F.col("lv"), "left")
-                    .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        shortcut = _freeze(shortcut)
-        changed = (shortcut.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = shortcut
-        if not changed:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            break
+        before = now
+        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("v"), F.min("b")).alias("m"))
+        # state holds (larger, smaller): the larger neighbour learns what the smaller knows.
+        large = (state.join(least, F.col("b") == F.col("v"))
+                 .select("a", F.col("m").alias("b")).distinct())
+        least = large.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
+        small = large.join(least, F.col("a") == F.col("v")).select("b", "v", "m")
+        state = _freeze(small.select(F.explode(F.array(
+            F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+            .select("e.*").where("a > b").distinct())
+    stars = state.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    alone = loops.unionByName(state.select(F.col("b").alias("a"))).distinct()
+    alone = alone.join(state.select("a").distinct(), "a", "left_anti")
+    return stars.unionByName(alone.select(F.col("a").alias("vertex"), F.col("a").alias("component")))

@@ -9,9 +9,11 @@ that two similar sets still had nothing in common shrinks with the k-th power;
 prefixes are cut where it falls below MISS.
 
 Documents with equal sets are one row from the start. Sets with the same prefix
-and size form one group, pairs of groups that share a prefix shingle and have
-compatible sizes are expanded into pairs of sets, and each pair is verified on
-the whole texts.
+and size form one group. In a first round every group is compared with one other
+group for each prefix shingle that it shares, and its members with one of them;
+this joins the versions of one text without comparing each with each. In a second
+round, sets that share a prefix shingle and are still apart are compared, however
+many there are. Every comparison is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.llm.shingles import grouped, shingle_sets, similar
+from cinemetry.llm.shingles import CHARS_AT_ONCE, grouped, shingle_sets, similar
 from cinemetry.llm.tables import read_corpus
 from cinemetry.operators.graph import connected_components
 from cinemetry.session import shared_dir
@@ -32,6 +34,7 @@ PERCENT = 75
 MISS = 1e-12
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
+LEADERS = 16
 
 
 def count_shingles(docs: DataFrame) -> np.ndarray:
@@ -108,33 +111,84 @@ def describe_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
         describe, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, prefix array<long>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """(a, b) set ids, a < b, of sets whose groups share a prefix shingle and have compatible sizes."""
+def group_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (set_id, n_shingles, group_id, leader) and shared places (shingle, group_id, leader, first).
+
+    A place is a prefix shingle that at least two groups have, ``first`` being one
+    of the leaders there; a group with several members is a place of its own.
+    Places that share many groups choose among them in LEADERS different orders:
+    versions of a text can each be similar to some others only, so each meets several.
+    """
     keyed = sets.select("set_id", "n_shingles", F.xxhash64("prefix", "n_shingles").alias("group_id"), "prefix")
-    shingles = (keyed.dropDuplicates(["group_id"])
-                .select("group_id", "n_shingles", F.explode("prefix").alias("shingle")))
-    other = shingles.select(F.col("group_id").alias("other_id"), F.col("n_shingles").alias("other_n"), "shingle")
-    fits = (F.least("n_shingles", "other_n") * 100 >= F.greatest("n_shingles", "other_n") * PERCENT)
-    groups = (shingles.join(other, "shingle").where((F.col("group_id") < F.col("other_id")) & fits)
-              .select("group_id", "other_id").distinct())
-    # Members of one group are candidates of each other.
-    shared = keyed.groupBy("group_id").count().where("count > 1").select("group_id", F.col("group_id").alias("other_id"))
-    left = keyed.select("group_id", F.col("set_id").alias("left_id"))
-    right = keyed.select(F.col("group_id").alias("other_id"), F.col("set_id").alias("right_id"))
-    pairs = groups.unionByName(shared).join(left, "group_id").join(right, "other_id")
-    return (pairs.where((F.col("group_id") != F.col("other_id")) | (F.col("left_id") < F.col("right_id")))
-            .select(F.least("left_id", "right_id").alias("a"), F.greatest("left_id", "right_id").alias("b")))
-
-
-def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose whole texts are similar; ``texts`` has (set_id, text)."""
+    groups = keyed.groupBy("group_id").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n_members"),
+                                           F.first("prefix").alias("prefix"))
+    members = keyed.drop("prefix").join(groups.select("group_id", "leader"), "group_id")
+    every = groups.select("group_id", "leader", F.explode("prefix").alias("shingle"))
+    order = F.xxhash64("leader", F.pmod("shingle", F.lit(LEADERS)))
+    shared = (every.groupBy("shingle").agg(F.min(F.struct(order, "leader")).alias("chosen"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("shingle", F.col("chosen.leader").alias("first")))
+    own = groups.where("n_members > 1").select(F.col("group_id").alias("shingle"), "group_id", "leader",
+                                               F.col("leader").alias("first"))
+    return members, every.join(shared, "shingle").select("shingle", "group_id", "leader", "first").unionByName(own)
+
+
+def sizes_fit(n: str, other: str) -> Column:
+    return F.least(n, other) * 100 >= F.greatest(n, other) * PERCENT
+
+
+def leading_pairs(members: DataFrame, places: DataFrame) -> DataFrame:
+    """(a, b): each member with its group's leader, each leader with the first one of its places."""
+    inside = members.where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
+    between = places.where("leader <> first").select(F.least("first", "leader").alias("a"),
+                                                     F.greatest("first", "leader").alias("b")).distinct()
+    n = members.select("set_id", "n_shingles")
+    sized = (between.join(n.toDF("a", "n_a"), "a").join(n.toDF("b", "n_b"), "b")
+             .where(sizes_fit("n_a", "n_b")).select("a", "b"))
+    return inside.unionByName(sized)
+
+
+def remaining_pairs(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
+    """(a, b): sets of compatible size that share a place but no component yet."""
+    labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
+        "set_id", "n_shingles", "group_id", F.coalesce("component", "set_id").alias("component"))
+    found = places.select("shingle", "group_id").join(labelled, "group_id").drop("group_id")
+    mixed = (found.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle"))
+    found = found.join(mixed, "shingle")
+    components = found.select("shingle", "component").distinct()
+    across = (components.join(components.toDF("shingle", "other"), "shingle").where("component < other"))
+    left = found.toDF("shingle", "a", "n_a", "component")
+    right = found.toDF("shingle", "b", "n_b", "other")
+    return (across.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
+            .where(sizes_fit("n_a", "n_b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets whose whole texts are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    samples = sets.join(wanted, "set_id").select("set_id", F.col("sample.doc_id").alias("id"),
+                                                 F.col("sample.text_key").alias("key"))
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+             .join(samples, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+             .select("set_id", "text").dropDuplicates(["set_id"]))
 
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similar(*shingle_sets([x.as_py(), y.as_py()]), PERCENT) for x, y in zip(a, b)], pa.bool_())
-
-    a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").where(F.arrow_udf(check, "boolean")("text_a", "text_b")).select("a", "b")
+        out: list[bool] = []
+        known: dict[str, int] = {}
+        size, rows = 0, []
+        for i, (x, y) in enumerate(zip(a, b), 1):
+            pair = x.as_py(), y.as_py()
+            size += sum(len(t) for t in pair if t not in known)
+            rows.append(tuple(known.setdefault(t, len(known)) for t in pair))
+            if size >= CHARS_AT_ONCE or i == len(a):
+                found = shingle_sets(list(known))
+                out += [similar(found[j], found[k], PERCENT) for j, k in rows]
+                known, size, rows = {}, 0, []
+        return pa.array(out, pa.bool_())
+
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .where(F.arrow_udf(check, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -154,13 +208,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
                  F.first("prefix").alias("prefix"))
             .checkpoint(eager=True)
             .withColumn("set_id", F.monotonically_increasing_id()))
-    pairs = candidate_pairs(sets).checkpoint(eager=True)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    samples = sets.join(wanted, "set_id").select("set_id", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
-    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-             .join(samples, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-             .select("set_id", "text").dropDuplicates(["set_id"]))
-    linked = connected_components(verify(pairs, texts), "a", "b")
+    members, places = (part.checkpoint(eager=True) for part in group_sets(sets))
+    links = verify(leading_pairs(members, places).checkpoint(eager=True), docs, sets).checkpoint(eager=True)
+    rest = remaining_pairs(members, places, connected_components(links, "a", "b")).checkpoint(eager=True)
+    linked = connected_components(links.unionByName(verify(rest, docs, sets)), "a", "b")
     named = sets.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
         *key, "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -215,3 +215,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, by a model trained on its labelled part."""
     docs = read_corpus(spark, folder, "documents")
     return identify(docs, fit(*training_sample(docs)))
+
+
+def drop_unclear(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows whose text is in a known language with a score of at least ``least``, unchanged.
+
+    The model learns from the labelled part of the same rows; without labels every
+    row stays.
+    """
+    model = fit(*training_sample(docs))
+    if not model.languages:
+        return docs
+    found = prediction(model)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))

@@ -191,8 +191,8 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.arrow_udf(check, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id), one row per input row.
+def label_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id), one row per input row; text_key is xxhash64(text).
 
     ``component_id`` is the smallest doc_id that links of similar texts reach from
     the row's text. Texts without words have no shingles and are linked with
@@ -216,8 +216,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
         *key, "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     found = named.join(smallest, "component").select(*key, "component_id")
-    return (rows.select("doc_id", *key).join(found, key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (rows.select("doc_id", "text_key", *key).join(found, key, "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id), one row per input row, as label_rows defines them."""
+    return label_rows(docs).drop("text_key")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of every group of near copies, with all columns.
+
+    Texts without words stay. Of repeated rows with one id and text, one stays.
+    """
+    kept = (label_rows(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
+            .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

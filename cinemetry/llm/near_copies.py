@@ -112,24 +112,28 @@ def describe_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def group_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (set_id, n_shingles, group_id, leader) and shared places (shingle, group_id, leader, first).
+    """Members (set_id, n_shingles, group_id, leader) and shared places (shingle, group_id, leader, first, left).
 
     A place is a prefix shingle that at least two groups have, ``first`` being one
     of the leaders there; a group with several members is a place of its own.
+    ``left`` counts the shingles of the group from this one on, in the common order.
     Places that share many groups choose among them in LEADERS different orders:
     versions of a text can each be similar to some others only, so each meets several.
     """
     keyed = sets.select("set_id", "n_shingles", F.xxhash64("prefix", "n_shingles").alias("group_id"), "prefix")
     groups = keyed.groupBy("group_id").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n_members"),
+                                           F.first("n_shingles").alias("n_shingles"),
                                            F.first("prefix").alias("prefix"))
     members = keyed.drop("prefix").join(groups.select("group_id", "leader"), "group_id")
-    every = groups.select("group_id", "leader", F.explode("prefix").alias("shingle"))
+    every = (groups.select("group_id", "leader", "n_shingles", F.posexplode("prefix").alias("before", "shingle"))
+             .withColumn("left", F.col("n_shingles") - F.col("before")))
     order = F.xxhash64("leader", F.pmod("shingle", F.lit(LEADERS)))
     shared = (every.groupBy("shingle").agg(F.min(F.struct(order, "leader")).alias("chosen"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("shingle", F.col("chosen.leader").alias("first")))
     own = groups.where("n_members > 1").select(F.col("group_id").alias("shingle"), "group_id", "leader",
-                                               F.col("leader").alias("first"))
-    return members, every.join(shared, "shingle").select("shingle", "group_id", "leader", "first").unionByName(own)
+                                               F.col("leader").alias("first"), F.col("n_shingles").alias("left"))
+    places = every.join(shared, "shingle").select("shingle", "group_id", "leader", "first", "left")
+    return members, places.unionByName(own)
 
 
 def sizes_fit(n: str, other: str) -> Column:
@@ -148,19 +152,26 @@ def leading_pairs(members: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
-    """(a, b): sets of compatible size that share a place but no component yet."""
+    """(a, b): sets that share a place but no component yet, and can still be similar.
+
+    If a place is the first shingle that two sets have in common, all they share is
+    among what is left from there in both. Similar sets always pass this test at
+    that place, while versions of a text that differ too much fail at every place.
+    """
     labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
         "set_id", "n_shingles", "group_id", F.coalesce("component", "set_id").alias("component"))
-    found = places.select("shingle", "group_id").join(labelled, "group_id").drop("group_id")
+    found = places.select("shingle", "group_id", "left").join(labelled, "group_id").select(
+        "shingle", "set_id", "n_shingles", "left", "component")
     mixed = (found.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    found = found.join(mixed, "shingle")
+    found = found.join(mixed, "shingle").select(*found.columns)
     components = found.select("shingle", "component").distinct()
     across = (components.join(components.toDF("shingle", "other"), "shingle").where("component < other"))
-    left = found.toDF("shingle", "a", "n_a", "component")
-    right = found.toDF("shingle", "b", "n_b", "other")
+    left = found.toDF("shingle", "a", "n_a", "left_a", "component")
+    right = found.toDF("shingle", "b", "n_b", "left_b", "other")
+    enough = F.least("left_a", "left_b") * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT
     return (across.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-            .where(sizes_fit("n_a", "n_b"))
+            .where(enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

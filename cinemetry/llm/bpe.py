@@ -31,7 +31,8 @@ from cinemetry.llm.tables import map_texts, read_corpus, tokenizer_path
 # The public split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+CACHED_PAIRS = 100_000
 CACHED_WORD_CHARS = 64
 DECODE_IDS = 65_536
 BATCH_IDS = 4_000_000
@@ -92,7 +93,7 @@ class BytePairCodec:
         """Whether the two tokens can stand side by side in an encoding."""
         known = self._pairs.get((left, right))
         if known is None:
-            if len(self._pairs) >= CACHED_WORDS:
+            if len(self._pairs) >= CACHED_PAIRS:
                 self._pairs.clear()
             known = self.merge(self.token_bytes[left] + self.token_bytes[right]) == [left, right]
             self._pairs[left, right] = known

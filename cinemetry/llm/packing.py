@@ -30,7 +30,7 @@ from cinemetry.session import shared_dir
 WINDOW = 4096
 UNIT = 16
 END_ID = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
 PIECES = ("doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 

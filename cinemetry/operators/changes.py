@@ -155,7 +155,7 @@ def append_new_rows(spark: SparkSession, delivered: DataFrame, target: str, key:
     replays and restarts work on the same ranges. Each batch is de-duplicated
     on ``key``, anti-joined with the target rows of its range (the range filter
     reaches the Parquet scan) and appended; then a marker records the batch's
-    delivered row count and highest key. A rerun skips a batch whose delivery
+    delivered row count, highest key and a sum over the hashes of all its keys. A rerun skips a batch whose delivery
     is unchanged since its marker, and the anti join makes a batch that stopped
     half-way, or that grew since, safe to run again.
     """
@@ -173,16 +173,17 @@ def append_new_rows(spark: SparkSession, delivered: DataFrame, target: str, key:
         if n == 0:
             return AppendReport(0, 0, 0)
         span = max(1, int((hi - lo + 1) * batch_rows // n))
-    done = {(r.batch, r.delivered, r.high) for r in markers}
+    done = {(r.batch, r.delivered, r.high, r.keys_sum) for r in markers}
     batch_no = F.floor(F.col(key) / span).cast("long")
     # One small row per batch: what was delivered for each key range.
     stats = (delivered.where(F.col(key).isNotNull())
              .groupBy(batch_no.alias("batch"))
-             .agg(F.count(F.lit(1)).alias("delivered"), F.max(key).alias("high"))
+             .agg(F.count(F.lit(1)).alias("delivered"), F.max(key).alias("high"),
+                  F.sum(F.pmod(F.xxhash64(key), F.lit(1 << 31))).alias("keys_sum"))
              .orderBy("batch").collect())
     appended = skipped = 0
     for st in stats:
-        if (st.batch, st.delivered, st.high) in done:
+        if (st.batch, st.delivered, st.high, st.keys_sum) in done:
             skipped += 1
             continue
         lo, hi = st.batch * span, (st.batch + 1) * span
@@ -196,7 +197,7 @@ def append_new_rows(spark: SparkSession, delivered: DataFrame, target: str, key:
         rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target)
         n = int(obs.get["n"])
         appended += n
-        spark.createDataFrame([(st.batch, st.delivered, st.high, n, span)],
-                              "batch long, delivered long, high long, appended long, span long") \
+        spark.createDataFrame([(st.batch, st.delivered, st.high, st.keys_sum, n, span)],
+                              "batch long, delivered long, high long, keys_sum long, appended long, span long") \
             .write.mode("append").parquet(progress)
     return AppendReport(len(stats), skipped, appended)

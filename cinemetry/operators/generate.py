@@ -10,6 +10,8 @@ produced in parallel. Users and movies are addressed by a dense index
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,10 +89,10 @@ def friendships(user_rows: DataFrame, n: int = 1000, seed: int = 42,
                 as_of: dt.datetime = dt.datetime(2027, 1, 1), user_index: DataFrame | None = None) -> DataFrame:
     """min(n, U*(U-1)) distinct ordered pairs of different users.
 
-    Pair indexes are drawn uniformly; the first occurrence of each pair in draw
-    order counts and the first n distinct pairs are kept. When n is at least
-    half of all pairs, every pair is enumerated and n are kept in a random
-    order instead, so the work stays proportional to n.
+    Pairs are taken in one repeatable order of all pairs: the i-th pair has the
+    number (start + i * step) modulo their count, step and count having no common
+    divisor. The work is proportional to n, and for one seed a smaller n always
+    gives a subset of a larger one.
     """
     spark = user_rows.sparkSession
     idx = user_index if user_index is not None else indexed(user_rows, "user_id")
@@ -99,22 +101,15 @@ def friendships(user_rows: DataFrame, n: int = 1000, seed: int = 42,
     n = min(n, pairs_total)
     if n <= 0:
         return spark.createDataFrame([], "user_id long, friend_id long, status string, requested_at timestamp_ntz")
-    if 2 * n >= pairs_total:
-        draws = spark.range(pairs_total).select(F.col("id").alias("k"), uniform(seed, "order", "id").alias("draw"))
-    else:
-        draws = None
-        m = n + n // 4 + 64
-        while True:
-            candidate = (spark.range(m).select(
-                F.floor(uniform(seed, "pair", "id") * pairs_total).cast("long").alias("k"), F.col("id").alias("draw"))
-                .groupBy("k").agg(F.min("draw").alias("draw")))
-            if candidate.count() >= n:
-                draws = candidate
-                break
-            m *= 2
-    ranked = number_rows(draws, ["draw", "k"], "rank").where(F.col("rank") <= n)
+    rng = random.Random(seed)
+    start, step = rng.randrange(pairs_total), rng.randrange(1, pairs_total + 1)
+    while math.gcd(step, pairs_total) > 1:
+        step = rng.randrange(1, pairs_total + 1)
+    wide = "decimal(19,0)"      # products of two pair numbers exceed 64 bits for many users
+    k = ((F.col("id").cast(wide) * F.lit(step).cast(wide) + F.lit(start).cast(wide)) % F.lit(pairs_total).cast(wide)).cast("long")
+    chosen = spark.range(n).select(k.alias("k"))
     a, b = _pair_of(F.col("k"), u_count)
-    chosen = ranked.select("k", a.alias("a"), b.alias("b"))
+    chosen = chosen.select("k", a.alias("a"), b.alias("b"))
     ua = idx.select(F.col("idx").alias("a"), F.col("user_id"))
     ub = idx.select(F.col("idx").alias("b"), F.col("user_id").alias("friend_id"))
     return (chosen.join(ua, "a").join(ub, "b")

@@ -6,12 +6,13 @@ manifest table written *last*. Readers only trust versions that have a
 manifest, and the manifest names the path of every table of the version, so
 unchanged tables are referenced instead of copied. A writer that stops before
 the manifest leaves an invisible version; rerunning with the same version id
-overwrites it.
+writes to fresh folders. The latest version is the one published last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "manifest"
+MANIFEST_SCHEMA = ("version string, table_name string, path string, row_count bigint, next_id bigint, "
+                   "comment string, published_at bigint")
 
 
 def new_version() -> str:
@@ -29,7 +32,7 @@ def new_version() -> str:
 def manifest_rows(spark: SparkSession, root: str) -> DataFrame | None:
     """Manifest rows of every published version, or None when nothing is published."""
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/v=*/{MANIFEST}")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/v=*/{MANIFEST}-*")
     except AnalysisException:
         return None
 
@@ -38,7 +41,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     rows = manifest_rows(spark, root)
     if rows is None:
         return None
-    return rows.agg(F.max("version")).first()[0]
+    return rows.agg(F.max_by("version", "published_at")).first()[0]
 
 
 def table_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, str]:
@@ -46,7 +49,7 @@ def table_paths(spark: SparkSession, root: str, version: str | None = None) -> d
     rows = manifest_rows(spark, root)
     if rows is None:
         return {}
-    version = version or rows.agg(F.max("version")).first()[0]
+    version = version or rows.agg(F.max_by("version", "published_at")).first()[0]
     # The manifest holds one small row per table.
     return {r.table_name: r.path for r in rows.where(F.col("version") == version).collect()}
 
@@ -57,11 +60,8 @@ def read_snapshot_table(spark: SparkSession, root: str, name: str, version: str
 
 
 def is_published(spark: SparkSession, root: str, version: str) -> bool:
-    try:
-        spark.read.parquet(f"{root.rstrip('/')}/v={version}/{MANIFEST}")
-        return True
-    except AnalysisException:
-        return False
+    rows = manifest_rows(spark, root)
+    return rows is not None and rows.where(F.col("version") == version).limit(1).count() > 0
 
 
 def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame],
@@ -94,15 +94,16 @@ def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str,
 def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tuple[str, str, int]],
                    extra: dict[str, dict] | None = None) -> DataFrame:
     """Publish a version: the manifest, with each table's path, row count, next free
-    id and description, is the last thing written."""
+    id and description, is the last thing written. Every attempt has a folder of its
+    own, so one that stopped half-way does not stand in the way of the next."""
     from cinemetry.schema import TABLES
 
     extra = extra or {}
+    now = time.time_ns()
     manifest = spark.createDataFrame(
-        [(version, n, p, c, extra.get(n, {}).get("next_id"), TABLES[n].comment if n in TABLES else None)
-         for n, p, c in rows],
-        "version string, table_name string, path string, row_count bigint, next_id bigint, comment string")
-    path = f"{root.rstrip('/')}/v={version}/{MANIFEST}"
+        [(version, n, p, c, extra.get(n, {}).get("next_id"), TABLES[n].comment if n in TABLES else None, now)
+         for n, p, c in rows], MANIFEST_SCHEMA)
+    path = f"{root.rstrip('/')}/v={version}/{MANIFEST}-{uuid.uuid4().hex[:12]}"
     manifest.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -112,11 +113,14 @@ def publish(spark: SparkSession, root: str, changed: dict[str, DataFrame],
             extra: dict[str, dict] | None = None) -> tuple[str, DataFrame]:
     """Write ``changed`` tables and then the manifest; return (version, manifest).
 
-    ``unchanged`` maps table names to existing paths that the version reuses.
+    ``unchanged`` maps table names to existing paths that the version reuses; without
+    it, all other tables of the latest version are carried forward.
     ``extra`` adds per-table values (such as next ids) to the manifest rows.
     """
     version = version or new_version()
+    if unchanged is None:
+        unchanged = {name: path for name, path in table_paths(spark, root).items() if name not in changed}
     rows = write_tables(spark, root, version, changed)
-    for name, path in (unchanged or {}).items():
+    for name, path in unchanged.items():
         rows.append((name, path, spark.read.parquet(path).count()))
     return version, write_manifest(spark, root, version, rows, extra)

@@ -6,7 +6,7 @@ so the comparison is pushed into the Parquet scan as a filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.credits import clean_people, mapped_credits
@@ -30,8 +30,17 @@ def archived_movies(movies: DataFrame) -> DataFrame:
 
 
 def movies_by_title_ci(movies: DataFrame, title_upper: str) -> DataFrame:
-    """Movies whose upper-cased title equals ``title_upper``; white space is kept."""
-    return movies.where(F.upper("title") == title_upper).select("movie_id", "title")
+    """Movies whose upper-cased title equals ``title_upper``; white space is kept.
+
+    Each letter stands for one upper-case letter; one without such a letter, like
+    ß, stays as it is.
+    """
+    def upper_letter(c: Column) -> Column:
+        return F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)
+
+    by_letter = F.array_join(F.transform(F.split("title", ""), upper_letter), "")
+    upper = F.when(F.length(F.upper("title")) == F.length("title"), F.upper("title")).otherwise(by_letter)
+    return movies.where(upper == title_upper).select("movie_id", "title")
 
 
 def movies_title_contains(movies: DataFrame, text: str) -> DataFrame:
@@ -301,8 +310,3 @@ FROM movies ORDER BY title, movie_id LIMIT 20
 """
 
 STATUS_COUNTS_SQL = "SELECT status, count(*) AS movie_count FROM movies GROUP BY status"
-
-USER_WATCH_COUNTS_SQL = """
-SELECT u.user_id, (SELECT count(*) FROM watch_history w WHERE w.user_id = u.user_id) AS watch_count
-FROM users u
-"""

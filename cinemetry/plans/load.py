@@ -68,7 +68,9 @@ def pick_movies(basics: DataFrame, ratings: DataFrame, min_votes: int = MIN_VOTE
     candidates = (basics.where(F.col("titleType") == "movie")
                   .select("tconst", "primaryTitle", "genres",
                           year.alias("year"), runtime.alias("runtime"))
-                  .where((F.col("year") > 1888) & (F.col("runtime") > 0))
+                  # Numbers beyond the column type cannot be a year or a running time.
+                  .where((F.col("year") > 1888) & (F.col("year") < 1 << 31)
+                         & (F.col("runtime") > 0) & (F.col("runtime") < 1 << 31))
                   .dropDuplicates(["tconst"])
                   .join(title_votes(ratings).where(F.col("votes") >= min_votes), "tconst"))
     ranked = number_rows(candidates, [F.desc("votes"), F.asc("tconst")], "rank")
@@ -178,9 +180,19 @@ ACTIVITY_SIZES = {"users": 300, "friendships": 1_000, "comments": 5_000, "rating
 CATALOGUE_TABLES = ("genres", "movies", "movie_genres", "people", "movie_cast")
 
 
-def load_version(feeds_folder: str, seed: int, as_of: dt.datetime, sizes: dict[str, int]) -> str:
-    """A version id fixed by the load's inputs, so a rerun targets the same version."""
-    key = repr((feeds_folder.rstrip("/"), seed, as_of.isoformat(), sorted(sizes.items()), MIN_VOTES,
+def load_version(spark: SparkSession, feeds_folder: str, seed: int, as_of: dt.datetime,
+                 sizes: dict[str, int]) -> str:
+    """A version id fixed by the load's inputs, so a rerun targets the same version.
+
+    The feeds' files count with their sizes and times: feeds delivered anew to the
+    same folder make a new version.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.{parquet,gz}").load(feeds_folder)
+             .where(F.col("path").rlike("(title|name)[._](basics|ratings|principals)"))
+             .select("path", "length", F.col("modificationTime").cast("string")))
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    key = repr((feeds_folder.rstrip("/"), *state, seed, as_of.isoformat(), sorted(sizes.items()), MIN_VOTES,
                 CATALOGUE_SIZE))
     return "load-" + hashlib.sha1(key.encode()).hexdigest()[:16]
 
@@ -208,7 +220,7 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     snapshot, and the violation report is kept under ``root/reports``.
     """
     sizes = {**ACTIVITY_SIZES, **(sizes or {})}
-    version = load_version(feeds_folder, seed, as_of, sizes)
+    version = load_version(spark, feeds_folder, seed, as_of, sizes)
     if snapshots.is_published(spark, root, version):
         rows = snapshots.manifest_rows(spark, root).where(F.col("version") == version).collect()
         return LoadResult(version, True, [(r.table_name, r.path, r.row_count) for r in rows])

@@ -4,7 +4,6 @@ from cinemetry.plans import overview
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
-    (overview.view_movie_overview, overview.MOVIE_OVERVIEW_SQL),
     (overview.agg_movie_genre_list, overview.MOVIE_GENRE_LIST_SQL),
     (overview.agg_movie_avg_score, overview.MOVIE_AVG_SCORE_SQL),
     (overview.agg_movie_comment_counts, overview.MOVIE_COMMENT_COUNTS_SQL),

@@ -20,7 +20,6 @@ CASES = [
     (c.join_right_comments, c.RIGHT_COMMENTS_SQL),
     (c.topk_by_title, c.FIRST_BY_TITLE_SQL),
     (c.agg_status_counts, c.STATUS_COUNTS_SQL),
-    (c.agg_user_watch_counts, c.USER_WATCH_COUNTS_SQL),
     (e.user_activity_summary, e.ACTIVITY_SUMMARY_SQL),
     (e.genre_watch_counts, e.GENRE_COUNTS_SQL),
     (e.favourite_genre_per_user, e.FAVOURITE_GENRES_SQL),

@@ -5,7 +5,7 @@ encoded the same way wherever it stands and frequent words come from a bounded
 cache. Inside one pre-token the merges decide. Every later token starts within
 the last ``lookahead`` bytes, ``lookahead`` being the length of the longest
 token that the merge list can build. A pre-token that ends inside this window
-is merged at once; a longer one is read byte by byte, and its tokens are emitted
+is encoded at once; a longer one is read byte by byte, and its tokens are emitted
 as soon as every way to go on from the window agrees on them. The memory needed
 beside the text therefore does not grow with the length of a pre-token.
 """
@@ -32,7 +32,7 @@ from cinemetry.llm.tables import map_texts, read_corpus, tokenizer_path
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 100_000
+CACHED_PAIRS = 1_000_000
 CACHED_WORD_CHARS = 64
 DECODE_IDS = 65_536
 BATCH_IDS = 4_000_000
@@ -67,7 +67,7 @@ class BytePairCodec:
         self._word_start = regex.compile(r" (?=\S)").split
         self._odd_space = regex.compile(r" (?:\s|\Z)").search
         self._words: dict[str, bytes] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[tuple[int | None, int], bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Apply the merges to a complete byte string, lowest rank and leftmost first."""
@@ -89,16 +89,46 @@ class BytePairCodec:
             ids = out
         return ids
 
-    def _follows(self, left: int, right: int) -> bool:
-        """Whether the two tokens can stand side by side in an encoding."""
+    def _follows(self, left: int | None, right: int) -> bool:
+        """Whether the two tokens can stand side by side in an encoding, or the right one at its start."""
         known = self._pairs.get((left, right))
         if known is None:
             if len(self._pairs) >= CACHED_PAIRS:
                 self._pairs.clear()
-            known = self.merge(self.token_bytes[left] + self.token_bytes[right]) == [left, right]
+            tokens = [right] if left is None else [left, right]
+            known = self.merge(b"".join([self.token_bytes[t] for t in tokens])) == tokens
             self._pairs[left, right] = known
         return known
 
+    def short(self, data: bytes) -> list[int]:
+        """Tokens of a pre-token that ends inside the window.
+
+        Only one sequence of tokens has neighbours that can all stand side by side.
+        It is looked for with the longest tokens first, stepping back from places
+        where no token fits.
+        """
+        known, pairs, size = self.by_bytes.get, self._pairs.get, len(data)
+        tokens: list[int] = []
+        closed = set()
+        before, start, end = None, 0, size
+        while start < size:
+            while end > start:
+                token = known(data[start:end])
+                if token is not None and end not in closed:
+                    fits = pairs((before, token))
+                    if self._follows(before, token) if fits is None else fits:
+                        break
+                end -= 1
+            if end > start:
+                tokens.append(token)
+                before, start, end = token, end, size
+            else:
+                closed.add(start)
+                end = start - 1
+                start -= len(self.token_bytes[tokens.pop()])
+                before = tokens[-1] if tokens else None
+        return tokens
+
     def stream(self, data: bytes) -> Iterator[int]:
         """Tokens of a pre-token of any length, emitted once no later byte can change them.
 
@@ -115,7 +145,7 @@ class BytePairCodec:
                 if token is None or (start > base and start not in last):
                     continue
                 before = last.get(start)
-                if self.merge(data[start:end]) == [token] if before is None else self._follows(before, token):
+                if self._follows(before, token):
                     last[end] = token
                     break
             if end - base >= 2 * self.lookahead:
@@ -146,7 +176,7 @@ class BytePairCodec:
         ids = array("I")
         for piece in self._split(word):
             data = piece.encode("utf-8", "replace")
-            ids.extend(self.merge(data) if len(data) <= self.lookahead else self.stream(data))
+            ids.extend(self.short(data) if len(data) <= self.lookahead else self.stream(data))
         return ids.tobytes()
 
     def _cached(self, word: str) -> bytes:

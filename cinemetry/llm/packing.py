@@ -12,17 +12,20 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinemetry.llm.bpe import byte_symbols
 from cinemetry.llm.tables import map_texts, read_corpus, tokenizer_path
 from cinemetry.operators.ids import number_rows
 from cinemetry.session import shared_dir
@@ -35,8 +38,27 @@ CACHED_WORD_CHARS = 64
 PIECES = ("doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
+# Characters that every normal form keeps and that lower-case one to one; none starts a reserved word.
+PLAIN_WORD = regex.compile(r"[!-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+").fullmatch
+
+
+def word_split(spec: str) -> Callable[[str], list[str]] | None:
+    """How a vocabulary cuts lower-cased plain words, or None if it treats them in another way."""
+    steps = json.loads(spec)
+    before = [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", [])]
+    cuts = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+    usual = before == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+    if usual and cuts[0]["invert"] and all(t["content"].startswith("<") for t in steps["added_tokens"]):
+        return regex.compile(cuts[0]["pattern"]["Regex"]).findall
+    return None
+
+
 class WordEncoder:
-    """Ids of whole texts for vocabularies that drop white space, from a bounded cache of words."""
+    """Ids of whole texts for vocabularies that drop white space, from a bounded cache of words.
+
+    New plain words go straight to the vocabulary's model where its other steps
+    are known; this takes a fraction of the time of the whole tokenizer.
+    """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -45,11 +67,21 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.words: dict[str, bytes] = {}
+        self.split = word_split(spec)
+        self.tokenize = self.tokenizer.model.tokenize
+        symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
+        self.symbols = {c: "".join(symbols[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+
+    def encode(self, word: str) -> list[int]:
+        if self.split and PLAIN_WORD(word):
+            return [t.id for piece in self.split(word.lower())
+                    for t in self.tokenize(piece if piece.isascii() else piece.translate(self.symbols))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.encode(word), "<u4").tobytes()
             if len(word) <= CACHED_WORD_CHARS:
                 if len(self.words) >= CACHED_WORDS:
                     self.words.clear()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.operators import quality
 from cinemetry.operators.ids import number_rows
-from cinemetry.schema import FOREIGN_KEYS, TABLES
+from cinemetry.schema import FOREIGN_KEYS, TABLES, row_key_expr
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
@@ -91,7 +91,7 @@ def insert_violations(batch: dict[str, DataFrame], existing: dict[str, DataFrame
         dangling = (batch[fk.table].where(F.col(fk.column).isNotNull())
                     .join(known, F.col(fk.column) == F.col("_ref"), "left_anti"))
         frames.append(dangling.select(F.lit(fk.table).alias("table_name"), F.lit(fk.rule).alias("rule"),
-                                      F.col(fk.column).cast("string").alias("row_key")))
+                                      F.expr(row_key_expr(TABLES[fk.table])).alias("row_key")))
     frames = [f for f in frames if f is not None]
     return reduce(lambda a, b: a.unionByName(b), frames).distinct() if frames else None
 

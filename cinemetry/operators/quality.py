@@ -114,6 +114,19 @@ def length_violations(tables: dict[str, DataFrame]) -> DataFrame | None:
     return out.distinct() if out is not None else None
 
 
+def dangling_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows whose non-null reference matches no parent row.
+
+    The distinct references are compared with the parents' keys, and only the
+    missing ones, normally few, are looked up in the child table: its rows are not
+    shuffled, however often one parent is referred to.
+    """
+    known = parent.select(F.col(parent_column).alias("_ref"))
+    missing = (child.where(F.col(column).isNotNull()).select(F.col(column).alias("_missing")).distinct()
+               .join(known, F.col("_missing") == F.col("_ref"), "left_anti"))
+    return child.join(missing, F.col(column) == F.col("_missing"), "left_semi")
+
+
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame | None:
     """Child rows whose non-null reference matches no parent row.
 
@@ -123,10 +136,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame | None:
     for fk in FOREIGN_KEYS:
         if fk.table not in tables or fk.parent not in tables:
             continue
-        child = tables[fk.table]
-        parents = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref")).distinct()
-        dangling = (child.where(F.col(fk.column).isNotNull())
-                    .join(parents, F.col(fk.column) == F.col("_ref"), "left_anti"))
+        dangling = dangling_rows(tables[fk.table], fk.column, tables[fk.parent], fk.parent_column)
         frames.append(dangling.select(
             F.lit(fk.table).alias("table_name"), F.lit(fk.rule).alias("rule"),
             F.expr(row_key_expr(TABLES[fk.table])).alias("row_key"),
@@ -165,31 +175,16 @@ def _row_failures(name: str) -> list[F.Column]:
     return failures
 
 
-def _table_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Row rules and references of one table in a single pass over it.
-
-    Each reference is a left join with the parent's distinct keys; a child value
-    that finds no key fails its rule. Small parents are broadcast by adaptive
-    execution, so the table is read once whatever its number of references.
-    """
-    df = tables[name]
-    failures = _row_failures(name)
-    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == name and f.parent in tables):
-        ref = f"_ref{i}"
-        parents = tables[fk.parent].select(F.col(fk.parent_column).alias(ref)).distinct()
-        df = df.join(parents, F.col(fk.column) == F.col(ref), "left")
-        failures.append(F.when(F.col(fk.column).isNotNull() & F.col(ref).isNull(), F.lit(fk.rule)))
-    return _rule_rows(name, df, failures)
-
-
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One report over every rule: (table_name, rule, row_key), each violation once.
 
-    Not-null, row, length and reference rules share one pass per table; key
-    uniqueness adds one aggregate per key; a single distinct at the end removes
-    repeats.
+    Not-null, row and length rules share one pass per table; references and key
+    uniqueness read key columns only; a single distinct at the end removes repeats.
     """
-    parts = [_table_violations(name, tables) for name in tables if name in TABLES]
+    parts = [_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES]
+    dangling = foreign_key_violations(tables)
+    if dangling is not None:
+        parts.append(dangling.select(*REPORT_COLUMNS))
     dup = key_duplicates(tables)
     if dup is not None:
         parts.append(dup.select("table_name", "rule", F.col("key_value").alias("row_key")))
@@ -229,9 +224,8 @@ VIEWING_RULES = [
 ]
 
 
-def split_viewings(watch_history: DataFrame, users: DataFrame, movies: DataFrame
-                   ) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): one copy of each good viewing, and bad rows with their failed rules.
+def judge_viewings(watch_history: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every viewing with the list of rules it fails, as ``failed_rules``.
 
     Parents are reduced to flagged key lists before the joins, so the viewing
     log is joined on keys only.
@@ -243,8 +237,15 @@ def split_viewings(watch_history: DataFrame, users: DataFrame, movies: DataFrame
                .fillna(False, ["_user_known", "_movie_known"]))
     failed = F.filter(F.array(*[F.when(F.expr(cond), F.lit(rule)) for rule, cond in VIEWING_RULES]),
                       lambda r: r.isNotNull())
-    checked = flagged.withColumn("failed_rules", failed)
-    cols = watch_history.columns
-    good = checked.where(F.size("failed_rules") == 0).select(*cols).dropDuplicates(["watch_id"])
-    bad = checked.where(F.size("failed_rules") > 0).select(*cols, "failed_rules")
-    return good, bad
+    return flagged.select(*watch_history.columns, failed.alias("failed_rules"))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, bad): one copy of each good viewing, and bad rows with their failed rules."""
+    good = judged.where(F.size("failed_rules") == 0).drop("failed_rules").dropDuplicates(["watch_id"])
+    return good, judged.where(F.size("failed_rules") > 0)
+
+
+def split_viewings(watch_history: DataFrame, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge the viewings and split them in one plan; for large logs, store the judged rows in between."""
+    return split_judged(judge_viewings(watch_history, users, movies))

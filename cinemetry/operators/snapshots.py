@@ -110,17 +110,18 @@ def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tupl
 
 def publish(spark: SparkSession, root: str, changed: dict[str, DataFrame],
             unchanged: dict[str, str] | None = None, version: str | None = None,
-            extra: dict[str, dict] | None = None) -> tuple[str, DataFrame]:
+            extra: dict[str, dict] | None = None, parallel: int = 4) -> tuple[str, DataFrame]:
     """Write ``changed`` tables and then the manifest; return (version, manifest).
 
     ``unchanged`` maps table names to existing paths that the version reuses; without
     it, all other tables of the latest version are carried forward.
-    ``extra`` adds per-table values (such as next ids) to the manifest rows.
+    ``extra`` adds per-table values (such as next ids) to the manifest rows. With
+    ``parallel`` 1 the tables are written one by one in the given order.
     """
     version = version or new_version()
     if unchanged is None:
         unchanged = {name: path for name, path in table_paths(spark, root).items() if name not in changed}
-    rows = write_tables(spark, root, version, changed)
+    rows = write_tables(spark, root, version, changed, parallel)
     for name, path in unchanged.items():
         rows.append((name, path, spark.read.parquet(path).count()))
     return version, write_manifest(spark, root, version, rows, extra)

@@ -1,9 +1,9 @@
 """Approximate aggregates for dashboards.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and the
-median a quantile sketch (``percentile_approx``). Both are fixed-size partial
-aggregates: each task sketches its rows, only sketches are shuffled, and a hot
-movie or day costs no more than a cold one.
+Distinct counts use HyperLogLog sketches and the median a quantile sketch
+(``percentile_approx``). Each task sketches its rows, only sketches are shuffled,
+and a hot movie or day costs no more than a cold one. The sketches per movie grow
+with the movie's viewers up to a fixed size, as most movies have few.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from cinemetry.sources import Tables
 
-# Relative standard errors of the distinct-count sketches.
-MOVIE_VIEWERS_RSD = 0.015
+# A sketch of 2^12 slots has a relative standard error of 1.6%.
+MOVIE_VIEWERS_SLOTS_LOG2 = 12
+# Relative standard error of the daily distinct counts.
 DAILY_VIEWERS_RSD = 0.005
 MEDIAN_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
-def distinct_viewers_per_movie(watch_history: DataFrame, rsd: float = MOVIE_VIEWERS_RSD) -> DataFrame:
+def distinct_viewers_per_movie(watch_history: DataFrame, slots_log2: int = MOVIE_VIEWERS_SLOTS_LOG2) -> DataFrame:
     return (watch_history.groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("viewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", slots_log2)).alias("viewers")))
 
 
 def median_seconds_per_movie(watch_history: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:

@@ -98,13 +98,14 @@ def movie_genre_cast(movies: DataFrame, genres: DataFrame, movie_genres: DataFra
     """Every movie's known genres crossed with its credits.
 
     Genre links are resolved first (genres is tiny and is broadcast by the
-    adaptive planner), then joined to the credits on the title code, so each
-    side is shuffled once on the join key.
+    adaptive planner). The credit feed is cut to the catalogue's titles before
+    anything else happens to it.
     """
     links = (movie_genres.select("movie_id", "genre_id")
              .join(genres.select("genre_id", F.col("name").alias("genre")), "genre_id")
              .join(movies.select("movie_id", "imdb_id", "title", "quality"), "movie_id"))
-    credits = credited_people(principals, names)
+    own = principals.join(movies.select(F.col("imdb_id").alias("tconst")), "tconst", "left_semi")
+    credits = credited_people(own, names)
     return (links.join(credits, F.col("imdb_id") == F.col("tconst"))
             .select("movie_id", "title", "quality", "genre", "nconst",
                     F.col("cast_role").alias("role"), F.col("full_name").alias("name")))

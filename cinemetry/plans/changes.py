@@ -89,7 +89,7 @@ def checked_insert(spark: SparkSession, batch: dict[str, DataFrame], existing: d
     merged = {name: (existing[name].unionByName(rows) if name in existing else rows)
               for name, rows in batch.items()}
     version, _ = snapshots.publish(spark, root, merged)
-    return ChangeReport(version, counts={name: 1 for name in batch})
+    return ChangeReport(version, counts={name: rows.count() for name, rows in batch.items()})
 
 
 def refresh_movies(spark: SparkSession, movies: DataFrame, feed: DataFrame, as_of: dt.datetime, root: str
@@ -172,35 +172,58 @@ def publish_staged(spark: SparkSession, staged: dict[str, DataFrame], existing:
     return snapshots.manifest_rows(spark, root).where(F.col("version") == report.version)
 
 
-# Jobs over a folder of tables.
+# Jobs over a folder of tables. With ``target``, a folder of published versions, a job
+# changes the latest version there; without it, it starts a new one from the tables.
 
-def archive_movies_by_title(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
-    movies = Tables(spark, folder).movies
+def current_table(spark: SparkSession, folder: str, root: str, name: str) -> DataFrame:
+    """A table of the latest version under ``root``, or of the folder if none holds it."""
+    paths = snapshots.table_paths(spark, root)
+    return spark.read.parquet(paths[name]) if name in paths else Tables(spark, folder).get(name)
+
+
+def store_report(spark: SparkSession, root: str, report: ChangeReport) -> None:
+    """Keep a change's counts as a small table under ``root/reports``."""
+    rows = [(report.version, report.refused, name, count) for name, count in report.counts.items()]
+    (spark.createDataFrame(rows, "version string, refused boolean, name string, rows long")
+     .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/reports"))
+
+
+def archive_movies_by_title(spark: SparkSession, folder: str, title: str | None = None,
+                            target: str | None = None) -> DataFrame:
+    root = target or work_dir(spark, "archive")
+    movies = current_table(spark, folder, root, "movies")
     if title is None:
         title = first_movie_value(movies, "title")
-    new, _ = archive_by_title(spark, movies, title, work_dir(spark, "archive"))
+    new, report = archive_by_title(spark, movies, title, root)
+    store_report(spark, root, report)
     return new.select("movie_id", "status")
 
 
-def delete_comment(spark: SparkSession, folder: str, comment_id: int = 1) -> DataFrame:
-    new, _ = delete_comment_checked(spark, Tables(spark, folder).comments, comment_id,
-                                    work_dir(spark, "delete-comment"))
+def delete_comment(spark: SparkSession, folder: str, comment_id: int = 1, target: str | None = None) -> DataFrame:
+    root = target or work_dir(spark, "delete-comment")
+    new, report = delete_comment_checked(spark, current_table(spark, folder, root, "comments"), comment_id, root)
+    store_report(spark, root, report)
     return new
 
 
-def delete_movie_with_children(spark: SparkSession, folder: str, imdb_id: str | None = None) -> DataFrame:
-    t = Tables(spark, folder)
-    tables = {n: t.get(n) for n in ("movies", "movie_genres", "comments", "ratings", "watch_history")}
+def delete_movie_with_children(spark: SparkSession, folder: str, imdb_id: str | None = None,
+                               target: str | None = None) -> DataFrame:
+    root = target or work_dir(spark, "delete-movie")
+    tables = {n: current_table(spark, folder, root, n) for n in ("movies", "movie_genres", "comments", "ratings", "watch_history")}
     if imdb_id is None:
         imdb_id = first_movie_value(tables["movies"], "imdb_id", last=True)
-    new, _ = delete_movie_cascade_links(spark, tables, imdb_id, work_dir(spark, "delete-movie"))
+    new, report = delete_movie_cascade_links(spark, tables, imdb_id, root)
+    store_report(spark, root, report)
     return new.select("movie_id")
 
 
-def refresh_movies_upsert(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_movies_upsert(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          target: str | None = None) -> DataFrame:
+    root = target or work_dir(spark, "refresh")
     feeds = Feeds(spark, folder)
     feed = pick_movies(feeds.title_basics, feeds.title_ratings)
-    new, _ = refresh_movies(spark, Tables(spark, folder).movies, feed, as_of, work_dir(spark, "refresh"))
+    new, report = refresh_movies(spark, current_table(spark, folder, root, "movies"), feed, as_of, root)
+    store_report(spark, root, report)
     return new
 
 
@@ -209,10 +232,11 @@ def view_checked_write(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts
 
 
-def load_watch_history(spark: SparkSession, folder: str, batch_rows: int = 100_000) -> DataFrame:
-    """Append the delivered viewings in id-range batches of about ``batch_rows`` rows;
-    replays and restarts add nothing twice."""
-    target = work_dir(spark, "watch-history")
+def load_watch_history(spark: SparkSession, folder: str, batch_rows: int = 10_000_000,
+                       target: str | None = None) -> DataFrame:
+    """Append the delivered viewings to ``target`` in id-range batches of about ``batch_rows``
+    rows; replays and restarts add nothing twice."""
+    target = target or work_dir(spark, "watch-history")
     delivered = Tables(spark, folder).watch_history
     changes.append_new_rows(spark, delivered, target, "watch_id", batch_rows=batch_rows)
     return spark.read.parquet(target)

@@ -63,10 +63,14 @@ def validate_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_viewings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the viewing log: bad rows go to a quarantine table with their failed rules."""
+    """Clean the viewing log: bad rows go to a quarantine table with their failed rules.
+
+    The judged log is stored first, so the joins behind the verdicts run once.
+    """
     t = Tables(spark, folder)
-    good, bad = quality.split_viewings(t.watch_history, t.users, t.movies)
     base = work_dir(spark, "viewings")
+    quality.judge_viewings(t.watch_history, t.users, t.movies).write.parquet(f"{base}/judged")
+    good, bad = quality.split_judged(spark.read.parquet(f"{base}/judged"))
     bad.write.parquet(f"{base}/quarantine")
     good.write.parquet(f"{base}/clean")
     return spark.read.parquet(f"{base}/clean")

@@ -70,7 +70,7 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
                 watch_history: DataFrame, users: DataFrame, k: int = TOP_K) -> DataFrame:
     """(user_id, rank, movie_id, quality): the k best-rated movies of each user's
     favourite genre (all movies when the user has none) that the user has not
-    watched or rated.
+    watched or rated. If the genre has fewer, the best of all movies follow.
 
     Each genre's movies are ranked once. A user needs at most k plus the number
     of that genre's movies already seen, so exactly those ranks are generated per
@@ -100,12 +100,21 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
     pool_of = pools.select("genre_id", "movie_id")
     seen_in_pool = (seen.join(wanted, "user_id").join(pool_of, ["genre_id", "movie_id"])
                     .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen")))
-    needs = (wanted.join(seen_in_pool, "user_id", "left").fillna(0, ["n_seen"])
-             .select("user_id", "genre_id", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("rank")))
+    first = wanted.join(seen_in_pool, "user_id", "left").fillna(0, ["n_seen"]).withColumn("turn", F.lit(0))
+    sizes = pools.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_pool"))
+    short = (first.where("genre_id <> 0").join(sizes, "genre_id", "left").fillna(0, ["n_pool"])
+             .where(F.col("n_pool") - F.col("n_seen") < k).select("user_id"))
+    # The second choice may repeat up to k movies of the first.
+    second = (short.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
+              .select("user_id", F.lit(0).cast("long").alias("genre_id"),
+                      (F.coalesce("n", F.lit(0)) + k).alias("n_seen"), F.lit(1).alias("turn")))
+    needs = first.unionByName(second).select(
+        "user_id", "genre_id", "turn", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("rank"))
     candidates = (needs.join(ranked, ["genre_id", "rank"])
-                  .join(seen, ["user_id", "movie_id"], "left_anti"))
+                  .join(seen, ["user_id", "movie_id"], "left_anti")
+                  .groupBy("user_id", "movie_id", "quality").agg(F.min(F.struct("turn", "rank")).alias("place")))
     top = candidates.withColumn("pick", F.row_number().over(
-        Window.partitionBy("user_id").orderBy("rank")))
+        Window.partitionBy("user_id").orderBy("place")))
     return top.where(F.col("pick") <= k).select("user_id", F.col("pick").cast("int").alias("rank"),
                                                 "movie_id", "quality")
 

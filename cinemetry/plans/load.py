@@ -23,8 +23,8 @@ from cinemetry.functions.draws import uniform, uniform_int, weighted_choice
 from cinemetry.functions.numbers import parse_int
 from cinemetry.operators import generate, quality, snapshots
 from cinemetry.operators.ids import next_ids, number_rows
-from cinemetry.schema import KEYED_TABLES, LOAD_ORDER
-from cinemetry.session import work_dir
+from cinemetry.schema import KEYED_TABLES, LOAD_ORDER, TABLES
+from cinemetry.session import shared_dir, work_dir
 from cinemetry.sources.feeds import Feeds
 
 log = logging.getLogger(__name__)
@@ -146,12 +146,15 @@ class CatalogueBuild:
                  min_votes: int = MIN_VOTES, size: int = CATALOGUE_SIZE):
         self.picked = pick_movies(feeds.title_basics, feeds.title_ratings, min_votes, size)
         self.credits = kept_credits(feeds.title_principals, self.picked)
-        self.people_clean = needed_people(feeds.name_basics, self.credits)
+        self.names = feeds.name_basics
         self.seed, self.as_of = seed, as_of
 
     def persist(self) -> "CatalogueBuild":
-        """Keep the kept movies in memory: every other table of the load reads them."""
+        """Keep the kept movies in memory and store their credits: other tables of the load
+        read them, and the credit feed, the largest, is scanned once."""
         self.picked = self.picked.cache()
+        shared_dir(self.picked.sparkSession)
+        self.credits = self.credits.checkpoint(eager=True)
         return self
 
     @property
@@ -168,13 +171,26 @@ class CatalogueBuild:
 
     @property
     def people(self) -> DataFrame:
-        return catalogue_people(self.people_clean)
+        return catalogue_people(needed_people(self.names, self.credits))
 
     @property
     def movie_cast(self) -> DataFrame:
         return catalogue_cast(self.credits, self.picked, self.people)
 
 
+def drop_wide_numbers(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(movies, report): years and running times with more digits than their column holds become null.
+
+    The report has one row (movie_id, column_name, value) for each of them.
+    """
+    limits = {c.name: 10 ** c.max_digits for c in TABLES["movies"].columns if c.max_digits is not None}
+    wide = F.filter(F.array(*[F.when(F.abs(name) >= limit, F.struct(F.lit(name).alias("column_name"),
+                                                                    F.col(name).alias("value")))
+                              for name, limit in limits.items()]), lambda found: found.isNotNull())
+    report = movies.select("movie_id", F.inline(wide))
+    return movies.withColumns({name: F.when(F.abs(name) < limit, F.col(name)) for name, limit in limits.items()}), report
+
+
 ACTIVITY_SIZES = {"users": 300, "friendships": 1_000, "comments": 5_000, "ratings": 100_000,
                   "watch_history": 200_000}
 CATALOGUE_TABLES = ("genres", "movies", "movie_genres", "people", "movie_cast")
@@ -207,6 +223,21 @@ class LoadResult:
     report_path: str | None = None
 
 
+def write_activity(spark: SparkSession, root: str, version: str, movies: DataFrame, sizes: dict[str, int],
+                   seed: int, as_of: dt.datetime) -> list[tuple[str, str, int]]:
+    """Generate users and what they do with the stored movies; (table_name, path, row_count) of each table."""
+    written = snapshots.write_tables(spark, root, version, {
+        "users": generate.users(spark, sizes["users"], seed, as_of)})
+    users = spark.read.parquet(written[0][1])
+    # A load numbers users and movies 1..n, so the draws need no extra numbering pass.
+    u_idx, m_idx = generate.dense_index(users, "user_id"), generate.dense_index(movies, "movie_id")
+    return written + snapshots.write_tables(spark, root, version, {
+        "friendships": generate.friendships(users, sizes["friendships"], seed, as_of, user_index=u_idx),
+        "comments": generate.comments(users, movies, sizes["comments"], seed, as_of, u_idx, m_idx),
+        "ratings": generate.ratings(users, movies, sizes["ratings"], seed, as_of, u_idx, m_idx),
+        "watch_history": generate.watch_history(users, movies, sizes["watch_history"], seed, as_of, u_idx)})
+
+
 def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEFAULT_SEED,
               as_of: dt.datetime = DEFAULT_AS_OF, sizes: dict[str, int] | None = None) -> LoadResult:
     """Turn the four feeds into all ten tables and publish them as one snapshot.
@@ -217,7 +248,9 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
     A rerun with the same inputs finds the published version and returns it;
     after a stop part-way it rewrites the unpublished folder. A load with any
     violation is refused: no manifest is written, so readers keep the previous
-    snapshot, and the violation report is kept under ``root/reports``.
+    snapshot, and the violation report is kept under ``root/reports``, as are the
+    years and running times that do not fit their columns. Activity is generated
+    only for a catalogue without violations.
     """
     sizes = {**ACTIVITY_SIZES, **(sizes or {})}
     version = load_version(spark, feeds_folder, seed, as_of, sizes)
@@ -225,37 +258,28 @@ def full_load(spark: SparkSession, feeds_folder: str, root: str, seed: int = DEF
         rows = snapshots.manifest_rows(spark, root).where(F.col("version") == version).collect()
         return LoadResult(version, True, [(r.table_name, r.path, r.row_count) for r in rows])
     build = CatalogueBuild(Feeds(spark, feeds_folder), seed, as_of).persist()
-    users = generate.users(spark, sizes["users"], seed, as_of)
-    written = snapshots.write_tables(spark, root, version, {
-        "genres": build.genres, "people": build.people, "users": users, "movies": build.movies})
-    paths = {name: path for name, path, _ in written}
-    movies = spark.read.parquet(paths["movies"])
-    users = spark.read.parquet(paths["users"])
-    # A load numbers users and movies 1..n, and every kept movie has a positive
-    # running time, so the draw indexes need no extra numbering pass.
-    u_idx = generate.dense_index(users, "user_id")
-    m_idx = generate.dense_index(movies, "movie_id", "runtime_min")
-    written += snapshots.write_tables(spark, root, version, {
-        "movie_genres": catalogue_movie_genres(build.picked, spark.read.parquet(paths["genres"])),
-        "movie_cast": catalogue_cast(build.credits, build.picked, spark.read.parquet(paths["people"])),
-        "friendships": generate.friendships(users, sizes["friendships"], seed, as_of, user_index=u_idx),
-        "comments": generate.comments(users, movies, sizes["comments"], seed, as_of, u_idx, m_idx),
-        "ratings": generate.ratings(users, movies, sizes["ratings"], seed, as_of, u_idx, m_idx),
-        "watch_history": generate.watch_history(users, movies, sizes["watch_history"], seed, as_of, u_idx,
-                                                m_idx),
-    })
-    paths = {name: path for name, path, _ in written}
-    tables = {name: spark.read.parquet(paths[name]) for name in LOAD_ORDER}
-    order = {name: i for i, name in enumerate(LOAD_ORDER)}
-    written.sort(key=lambda r: order[r[0]])
     report_path = f"{root.rstrip('/')}/reports/{version}-{snapshots.new_version()}"
+    movies, wide = drop_wide_numbers(build.movies)
     try:
+        wide.write.parquet(report_path + "-wide-numbers")
+        written = snapshots.write_tables(spark, root, version, {
+            "genres": build.genres, "people": build.people, "movies": movies})
+        stored = {name: spark.read.parquet(path) for name, path, _ in written}
+        written += snapshots.write_tables(spark, root, version, {
+            "movie_genres": catalogue_movie_genres(build.picked, stored["genres"]),
+            "movie_cast": catalogue_cast(build.credits, build.picked, stored["people"])})
+        tables = {name: spark.read.parquet(path) for name, path, _ in written}
+        quality.refuse_if_invalid(tables, report_path + "-catalogue")
+        activity = write_activity(spark, root, version, tables["movies"], sizes, seed, as_of)
+        written += activity
+        tables |= {name: spark.read.parquet(path) for name, path, _ in activity}
         quality.refuse_if_invalid(tables, report_path)
-    except quality.ValidationError:
-        log.warning("load %s refused: violations reported at %s", version, report_path)
-        return LoadResult(version, False, written, report_path)
+    except quality.ValidationError as refusal:
+        log.warning("load %s refused: violations reported at %s", version, refusal.report_path)
+        return LoadResult(version, False, written, refusal.report_path)
     finally:
         build.picked.unpersist()
+    written.sort(key=lambda row: LOAD_ORDER.index(row[0]))
     ids = next_ids({n: (tables[n], KEYED_TABLES[n]) for n in KEYED_TABLES}).collect()
     next_id = {r.table_name: {"next_id": r.next_id} for r in ids}
     snapshots.write_manifest(spark, root, version, written, next_id)
@@ -372,13 +396,13 @@ FROM c JOIN pe ON pe.imdb_id = c.nconst JOIN p ON p.tconst = c.tconst
 """
 
 
-def etl_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def etl_catalogue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Full load of the folder's feeds; (table_name, row_count) of the five catalogue tables.
 
     The counts are those of the built tables, whether or not validation let
-    the load be published.
+    the load be published. With ``target``, the snapshot joins the versions there.
     """
-    result = full_load(spark, folder, work_dir(spark, "catalogue"))
+    result = full_load(spark, folder, target or work_dir(spark, "catalogue"))
     rows = [(name, count) for name, _, count in result.tables if name in CATALOGUE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

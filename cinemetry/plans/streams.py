@@ -1,4 +1,7 @@
-"""Streaming jobs over a folder of tables: each table is read as a file stream."""
+"""Streaming jobs over a folder of tables: each table is read as a file stream.
+
+With ``target``, the folder of an earlier run, a job goes on where that run stopped.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,22 @@ from cinemetry.sources import Tables
 from cinemetry.streaming import jobs
 
 
-def stream_user_watch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_dir(spark, "stream-watch-counts")
+def stream_user_watch_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    base = target or work_dir(spark, "stream-watch-counts")
     jobs.run_user_watch_counts(spark, jobs.table_glob(folder, "watch_history"), f"{base}/checkpoint",
                                f"{base}/counts")
     return jobs.current_watch_counts(spark, f"{base}/counts")
 
 
-def stream_hourly_viewings(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_dir(spark, "stream-hourly")
+def stream_hourly_viewings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    base = target or work_dir(spark, "stream-hourly")
     jobs.run_hourly_viewings(spark, jobs.table_glob(folder, "watch_history"), f"{base}/checkpoint",
                              f"{base}/hourly")
     return jobs.current_hourly_viewings(spark, f"{base}/hourly")
 
 
-def stream_comment_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_dir(spark, "stream-comments")
+def stream_comment_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    base = target or work_dir(spark, "stream-comments")
     t = Tables(spark, folder)
     jobs.run_comment_ingest(spark, jobs.table_glob(folder, "comments"), t.movies, t.users,
                             f"{base}/checkpoint", f"{base}/comments", f"{base}/quarantine")

@@ -22,6 +22,14 @@ FEED_COLUMNS = {
                     "knownForTitles"],
 }
 
+# Without these a feed cannot be loaded; other columns may be missing.
+NEEDED_COLUMNS = {
+    "title_basics": {"tconst", "titleType", "primaryTitle", "startYear", "runtimeMinutes", "genres"},
+    "title_ratings": {"tconst", "numVotes"},
+    "title_principals": {"tconst", "nconst", "category"},
+    "name_basics": {"nconst", "primaryName", "birthYear"},
+}
+
 # A text that never occurs in a feed: with it as the reader's null marker,
 # empty fields stay empty text instead of turning into nulls.
 _NO_NULL_MARKER = "\u0001\u0002"
@@ -44,17 +52,19 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One feed by name: landed Parquet when present, else the gzipped TSV file."""
+    """One feed by name: landed Parquet when present, else the gzipped TSV file.
+
+    A feed that lacks a needed column is refused: read as nulls, it would give an
+    empty catalogue.
+    """
     base = folder.rstrip("/")
     try:
-        if name in FEED_COLUMNS:
-            schema = ", ".join(f"`{c}` string" for c in FEED_COLUMNS[name])
-            df = spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
-            df.inputFiles()
-        else:
-            df = spark.read.parquet(f"{base}/{name}.parquet")
+        df = spark.read.parquet(f"{base}/{name}.parquet")
     except AnalysisException:
         df = read_tsv(spark, f"{base}/{name.replace('_', '.')}.tsv.gz")
+    missing = NEEDED_COLUMNS.get(name, set()) - set(df.columns)
+    if missing:
+        raise ValueError(f"feed {name} lacks {', '.join(sorted(missing))}")
     wanted = [c for c in FEED_COLUMNS.get(name, df.columns) if c in df.columns]
     return df.select(*wanted)
 

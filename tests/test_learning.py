@@ -55,5 +55,7 @@ def test_suggestions_match_brute_force(spark, small_dir):
         g = fav.get(u)
         pool = movies if g is None else links[links.genre_id == g].movie_id.tolist()
         ranked = sorted(pool, key=lambda m: (-quality.get(m, 0.0), m))
+        # The best of all movies follow where the genre has too few.
+        ranked += [m for m in sorted(movies, key=lambda m: (-quality.get(m, 0.0), m)) if m not in set(ranked)]
         expected = [m for m in ranked if m not in seen_by.get(u, set())][:10]
         assert got[got.user_id == u].sort_values("rank").movie_id.tolist() == expected

@@ -115,16 +115,17 @@ def test_etl_catalogue_counts(spark, small_dir):
         assert got[name] == len(duck_query(small_dir, sql)), name
 
 
-def test_load_with_a_too_wide_runtime_is_refused(spark):
+@pytest.mark.parametrize("first_id,published", [("tt01", True), ("tt01234567890123", False)])
+def test_wide_numbers_become_null_and_broken_rules_refuse_the_load(spark, first_id, published):
     from cinemetry.operators import snapshots
     folder = tempfile.mkdtemp(prefix="feeds-")
     _write_gz(os.path.join(folder, "title.basics.tsv.gz"),
               ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
                "endYear", "runtimeMinutes", "genres"],
-              [["tt01", "movie", "Long", "x", "0", "1990", "\\N", "12000", "Drama"],
+              [[first_id, "movie", "Long", "x", "0", "1990", "\\N", "12000", "Drama"],
                ["tt02", "movie", "Short", "x", "0", "1991", "\\N", "90", "Drama"]])
     _write_gz(os.path.join(folder, "title.ratings.tsv.gz"), ["tconst", "averageRating", "numVotes"],
-              [["tt01", "7", "5000"], ["tt02", "7", "4000"]])
+              [[first_id, "7", "5000"], ["tt02", "7", "4000"]])
     _write_gz(os.path.join(folder, "title.principals.tsv.gz"),
               ["tconst", "ordering", "nconst", "category", "job", "characters"], [])
     _write_gz(os.path.join(folder, "name.basics.tsv.gz"),
@@ -132,9 +133,16 @@ def test_load_with_a_too_wide_runtime_is_refused(spark):
     root = tempfile.mkdtemp(prefix="catalogue-")
     sizes = {"users": 5, "friendships": 5, "comments": 5, "ratings": 5, "watch_history": 5}
     result = load.full_load(spark, folder, root, sizes=sizes)
-    assert not result.published and snapshots.latest_version(spark, root) is None
-    report = spark.read.parquet(result.report_path).collect()
-    assert [(r.rule, r.row_key) for r in report] == [("digits_movies_runtime_min", "1")]
+    assert result.published == published
+    wide = spark.read.parquet(f"{root}/reports/*-wide-numbers").collect()
+    assert [tuple(r) for r in wide] == [(1, "runtime_min", 12000)]
+    if published:
+        movies = snapshots.read_snapshot_table(spark, root, "movies").orderBy("movie_id").collect()
+        assert [r.runtime_min for r in movies] == [None, 90]
+    else:
+        assert snapshots.latest_version(spark, root) is None
+        report = spark.read.parquet(result.report_path).collect()
+        assert [(r.rule, r.row_key) for r in report] == [("len_movies_imdb_id", "1")]
 
 
 def test_land_feed_keeps_every_row(spark):

@@ -1,8 +1,12 @@
 """Jobs used a second time: later versions, later deliveries, larger sizes; and hand-made odd values."""
 
+import pytest
+
 from cinemetry.operators import changes, generate, snapshots
 from cinemetry.operators.graph import connected_components
-from cinemetry.plans import catalogue, export, load
+from cinemetry.plans import catalogue, export, learning, load
+from cinemetry.plans import changes as change_jobs
+from cinemetry.sources.feeds import read_feed
 
 
 def test_versions_follow_publishing_time_and_keep_other_tables(spark, tmp_path):
@@ -64,3 +68,29 @@ def test_long_path_in_shuffled_order(spark):
     edges = spark.range(n - 1).selectExpr("(id * 7919) % 10000 AS src", "((id + 1) * 7919) % 10000 AS dst")
     found = connected_components(edges)
     assert found.count() == n and found.where("component <> 0").count() == 0
+
+
+def test_changes_build_on_each_other_and_keep_their_counts(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    titles = [r.title for r in spark.read.parquet(f"{small_dir}/movies.parquet").where("title IS NOT NULL")
+              .select("title").distinct().orderBy("title").limit(2).collect()]
+    for title in titles:
+        change_jobs.archive_movies_by_title(spark, small_dir, title, target=root)
+    movies = snapshots.read_snapshot_table(spark, root, "movies")
+    changed = movies.where(movies.title.isin(titles))
+    assert changed.where("status <> 'archived' OR status IS NULL").count() == 0
+    assert spark.read.parquet(f"{root}/reports").selectExpr("sum(rows)").first()[0] == changed.count()
+
+
+def test_feed_without_a_needed_column_is_refused(spark, tmp_path):
+    spark.createDataFrame([("tt1", "7.0")], "tconst string, averageRating string").write.parquet(
+        str(tmp_path / "title_ratings.parquet"))
+    with pytest.raises(ValueError, match="numVotes"):
+        read_feed(spark, str(tmp_path), "title_ratings")
+
+
+def test_every_user_gets_ten_suggestions(spark, sf_dir):
+    rows = learning.recommend_movies(spark, sf_dir)
+    per_user = rows.groupBy("user_id").agg({"movie_id": "count", "rank": "max"}).toDF("user_id", "n", "last")
+    assert per_user.where("n <> 10 OR last <> 10").count() == 0
+    assert rows.select("user_id", "movie_id").distinct().count() == rows.count()

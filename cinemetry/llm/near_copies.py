@@ -13,7 +13,9 @@ and size form one group. In a first round every group is compared with one other
 group for each prefix shingle that it shares, and its members with one of them;
 this joins the versions of one text without comparing each with each. In a second
 round, sets that share a prefix shingle and are still apart are compared, however
-many there are. Every comparison is verified on the whole texts.
+many there are. A short sketch of each set gives a lower bound on how many shingles
+two sets do not share; pairs that it rules out are not formed. All others are
+verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MISS = 1e-12
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
 LEADERS = 16
+SKETCH_BITS = 512
 
 
 def count_shingles(docs: DataFrame) -> np.ndarray:
@@ -89,8 +92,19 @@ def prefix(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return shingles[np.lexsort((rotated, level))[:needed]]
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits, each telling whether an odd number of the shingles falls on it.
+
+    A shingle that only one of two sets has changes one bit, so the sketches differ
+    in at most as many bits as the sets differ in shingles.
+    """
+    places = (shingles >> np.uint64(40)) & np.uint64(SKETCH_BITS - 1)
+    odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def describe_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(doc_id, text_key, n_shingles, set_a, set_b, prefix) per row; set_a and set_b identify the set."""
+    """(doc_id, text_key, n_shingles, set_a, set_b, sketch, prefix) per row; set_a and set_b identify the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,21 +112,24 @@ def describe_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 sets = shingle_sets(texts)
                 prefixes = [prefix(s, levels) for s in sets]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+                words = SKETCH_BITS // 64 * np.arange(len(sets) + 1, dtype=np.int32)
                 rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), rows.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.array(np.array([np.bitwise_xor.reduce(s * s) for s in sets], np.uint64).view(np.int64)),
+                    pa.ListArray.from_arrays(words, pa.array(np.concatenate([sketch(s) for s in sets]))),
                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(prefixes).view(np.int64)))],
-                    ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "prefix"])
+                    ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "sketch", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, prefix array<long>")
+        describe, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, "
+                  "sketch array<long>, prefix array<long>")
 
 
 def group_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (set_id, n_shingles, group_id, leader) and shared places (shingle, group_id, leader, first, left).
+    """Members (set_id, n_shingles, sketch, group_id, leader) and shared places (shingle, group_id, leader, first, left).
 
     A place is a prefix shingle that at least two groups have, ``first`` being one
     of the leaders there; a group with several members is a place of its own.
@@ -120,7 +137,8 @@ def group_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     Places that share many groups choose among them in LEADERS different orders:
     versions of a text can each be similar to some others only, so each meets several.
     """
-    keyed = sets.select("set_id", "n_shingles", F.xxhash64("prefix", "n_shingles").alias("group_id"), "prefix")
+    keyed = sets.select("set_id", "n_shingles", "sketch", F.xxhash64("prefix", "n_shingles").alias("group_id"),
+                        "prefix")
     groups = keyed.groupBy("group_id").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n_members"),
                                            F.first("n_shingles").alias("n_shingles"),
                                            F.first("prefix").alias("prefix"))
@@ -140,15 +158,22 @@ def sizes_fit(n: str, other: str) -> Column:
     return F.least(n, other) * 100 >= F.greatest(n, other) * PERCENT
 
 
+def few_differences(n: str, sketch: str, other_n: str, other_sketch: str) -> Column:
+    """Whether the sketches of two sets, n and other_n shingles large, leave room for enough common shingles."""
+    bits = sum(F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other_sketch)[i])) for i in range(SKETCH_BITS // 64))
+    return bits * (100 + PERCENT) <= (F.col(n) + F.col(other_n)) * (100 - PERCENT)
+
+
 def leading_pairs(members: DataFrame, places: DataFrame) -> DataFrame:
     """(a, b): each member with its group's leader, each leader with the first one of its places."""
     inside = members.where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
     between = places.where("leader <> first").select(F.least("first", "leader").alias("a"),
                                                      F.greatest("first", "leader").alias("b")).distinct()
-    n = members.select("set_id", "n_shingles")
-    sized = (between.join(n.toDF("a", "n_a"), "a").join(n.toDF("b", "n_b"), "b")
-             .where(sizes_fit("n_a", "n_b")).select("a", "b"))
-    return inside.unionByName(sized)
+    known = members.select("set_id", "n_shingles", "sketch")
+    possible = (between.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
+                .where(sizes_fit("n_a", "n_b") & few_differences("n_a", "sketch_a", "n_b", "sketch_b"))
+                .select("a", "b"))
+    return inside.unionByName(possible)
 
 
 def remaining_pairs(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
@@ -159,19 +184,19 @@ def remaining_pairs(members: DataFrame, places: DataFrame, linked: DataFrame) ->
     that place, while versions of a text that differ too much fail at every place.
     """
     labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
-        "set_id", "n_shingles", "group_id", F.coalesce("component", "set_id").alias("component"))
-    found = places.select("shingle", "group_id", "left").join(labelled, "group_id").select(
-        "shingle", "set_id", "n_shingles", "left", "component")
-    mixed = (found.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        "set_id", "n_shingles", "sketch", "group_id", F.coalesce("component", "set_id").alias("component"))
+    mixed = (places.select("shingle", "group_id").join(labelled.select("group_id", "component"), "group_id")
+             .groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    found = found.join(mixed, "shingle").select(*found.columns)
+    found = (places.select("shingle", "group_id", "left").join(mixed, "shingle").join(labelled, "group_id")
+             .select("shingle", "set_id", "n_shingles", "sketch", "left", "component"))
     components = found.select("shingle", "component").distinct()
     across = (components.join(components.toDF("shingle", "other"), "shingle").where("component < other"))
-    left = found.toDF("shingle", "a", "n_a", "left_a", "component")
-    right = found.toDF("shingle", "b", "n_b", "left_b", "other")
+    left = found.toDF("shingle", "a", "n_a", "sketch_a", "left_a", "component")
+    right = found.toDF("shingle", "b", "n_b", "sketch_b", "left_b", "other")
     enough = F.least("left_a", "left_b") * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT
     return (across.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-            .where(enough)
+            .where(enough & few_differences("n_a", "sketch_a", "n_b", "sketch_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -216,7 +241,7 @@ def label_rows(docs: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     sets = (rows.where("n_shingles > 0").groupBy(*key)
             .agg(F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-                 F.first("prefix").alias("prefix"))
+                 F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
             .checkpoint(eager=True)
             .withColumn("set_id", F.monotonically_increasing_id()))
     members, places = (part.checkpoint(eager=True) for part in group_sets(sets))

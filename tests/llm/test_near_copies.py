@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cinemetry.llm import near_copies as join
@@ -51,6 +52,15 @@ def test_components_equal_brute_force(spark, seed):
     assert sorted(map(tuple, join.near_copies(docs).collect())) == brute_force(rows)
 
 
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = random.Random(5)
+    for size in (1, 30, 400, 5000):
+        common, own, other = (np.array([rng.getrandbits(64) for _ in range(n)], np.uint64) for n in (size, size // 5, size // 7))
+        bits = join.sketch(np.concatenate([common, own])) ^ join.sketch(np.concatenate([common, other]))
+        assert int(np.bitwise_count(bits).sum()) <= len(own) + len(other)
+    assert not join.sketch(np.zeros(0, np.uint64)).any()
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "the same text in several rows of the table"
     rows = [(3, text, ""), (3, text, ""), (None, text, ""), (7, text, ""), (7, "another text with other words in it", ""), (9, None, None)]

@@ -57,7 +57,7 @@ def test_sketches_differ_in_no_more_bits_than_sets():
     for size in (1, 30, 400, 5000):
         common, own, other = (np.array([rng.getrandbits(64) for _ in range(n)], np.uint64) for n in (size, size // 5, size // 7))
         bits = join.sketch(np.concatenate([common, own])) ^ join.sketch(np.concatenate([common, other]))
-        assert int(np.bitwise_count(bits).sum()) <= len(own) + len(other)
+        assert int(np.bitwise_count(bits.view(np.uint64)).sum()) <= len(own) + len(other)
     assert not join.sketch(np.zeros(0, np.uint64)).any()
 
 

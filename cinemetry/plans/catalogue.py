@@ -40,7 +40,7 @@ def movies_by_title_ci(movies: DataFrame, title_upper: str) -> DataFrame:
 
     by_letter = F.array_join(F.transform(F.split("title", ""), upper_letter), "")
     upper = F.when(F.length(F.upper("title")) == F.length("title"), F.upper("title")).otherwise(by_letter)
-    return movies.where(upper == title_upper).select("movie_id", "title")
+    return movies.where(F.col("title").isNotNull() & (upper == title_upper)).select("movie_id", "title")
 
 
 def movies_title_contains(movies: DataFrame, text: str) -> DataFrame:

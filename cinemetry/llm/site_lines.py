@@ -2,8 +2,8 @@
 
 For each site, the number of different pages that hold a line is divided by the
 number of pages of the site; lines above the boilerplate ratio are dropped from
-all of its pages. Exact copies of a page count once, so copying a text does not
-turn its lines into boilerplate.
+all of its pages. Copies and near copies of a page count once, so neither copying
+nor editing a text turns its lines into boilerplate.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.llm.near_copies import label_rows
 from cinemetry.llm.tables import read_corpus
 from cinemetry.session import shared_dir
 
@@ -27,15 +28,21 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """(_site, _lines): the keys of each site's boilerplate lines.
 
-    A page holds a line at most once here, so a site has fewer than (lines per
-    page / ratio) such keys, whatever its size. Blank lines are never among them.
+    Pages that near copies link count as one page, which holds the lines of all of
+    them. Pages that differ in a few words only are such copies too, even if what
+    they share is a menu. Blank lines are never among the keys.
     """
     pages = docs.where(F.col(text).isNotNull()).select(F.coalesce(site, F.lit("")).alias("_site"),
                                                        F.xxhash64(text).alias("page"), F.col(text).alias("text"))
+    families = (label_rows(pages.select(F.col("page").alias("doc_id"), "text"))
+                .select(F.col("doc_id").alias("page"), F.col("component_id").alias("family")).distinct())
     filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-    held = (pages.select("_site", "page", F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
+    keyed = (pages.select("_site", "page", F.array_distinct(F.transform(filled, line_key)).alias("lines"))
+             .dropDuplicates(["_site", "page"]).join(families, "page").select("_site", "family", "lines")
+             .checkpoint(eager=True))
+    held = (keyed.select("_site", "family", F.explode("lines").alias("line"))
             .distinct().groupBy("_site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    totals = pages.select("_site", "page").distinct().groupBy("_site").agg(F.count(F.lit(1)).alias("total"))
+    totals = keyed.select("_site", "family").distinct().groupBy("_site").agg(F.count(F.lit(1)).alias("total"))
     return (held.join(totals, "_site").where(F.col("n") > ratio * F.col("total"))
             .groupBy("_site").agg(F.collect_list("line").alias("_lines")))
 

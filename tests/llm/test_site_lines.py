@@ -25,3 +25,18 @@ def test_small_sites_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x\ny", "", ""), (2, "a", "x\nz", "", "")], SCHEMA)
     assert sorted(r.text for r in drop_site_lines(docs).collect()) == ["x\ny", "x\nz"]
     assert drop_site_lines(docs.limit(0)).collect() == []
+
+
+def test_edited_copies_are_one_page(spark):
+    # Made up for the test: an article in eight versions, each with another word changed.
+    article = [[f"word{line}x{i}" for i in range(12)] for line in range(10)]
+    versions = []
+    for i in range(8):
+        lines = [list(line) for line in article]
+        lines[i][5] = f"edited{i}"
+        versions.append("\n".join(" ".join(line) for line in lines))
+    rows = [(i, "a", "Menu\n" + text, "", "") for i, text in enumerate(versions)]
+    rows += [(100 + i, "a", "Menu\n" + " ".join(f"own{i}x{j}" for j in range(20)), "", "") for i in range(60)]
+    texts = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [texts[i] for i in range(8)] == versions
+    assert texts[100].startswith("own0x0 ")

@@ -39,6 +39,10 @@ ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment
 cookies copyright disqus footer form header login masthead menu nav navbar navigation newsletter notice pagination popup
 promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+# Containers that can be layout around the whole text, unless a name says that they hold texts of others.
+LAYOUT_TAGS = frozenset(["form"])
+OTHERS_NAMES = frozenset("""ad ads advert advertisement adverts comment comments disqus promo promoted related replies
+sponsor sponsored""".split())
 SKIPPED = "script|style|template|textarea|title|svg|iframe|object"
 MAIN_TAGS = frozenset(["article", "main"])
 # Elements that end a block; those of SECTIONS also enclose others.
@@ -56,25 +60,55 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
+@dataclass(eq=False)
+class Container:
+    """An element whose tag or names say that it holds no content."""
+
+    layout: bool             # may as well be layout around the content
+    section: int             # number of the enclosing article, 0 outside
+    has_article: bool = False
+
+
 @dataclass
 class Block:
     text: str
     linked: int              # characters inside links
-    boilerplate: bool        # lies in a container known to hold no content
+    containers: tuple[Container, ...]
     section: int             # number of the enclosing article, 0 outside
+    boilerplate: bool = False    # lies in a container known to hold no content
     label: bool | None = None
 
 
-def _names_boilerplate(attributes: str) -> bool:
-    words = [w for found in _NAMES.findall(attributes) for value in found
-             for w in _WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value))]
-    return any(w.lower() in BOILERPLATE_NAMES for w in words)
+def _boilerplate_names(attributes: str) -> set[str]:
+    return {w.lower() for found in _NAMES.findall(attributes) for value in found
+            for w in _WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value))} & BOILERPLATE_NAMES
+
+
+def mark_boilerplate(blocks: list[Block], has_article: bool) -> None:
+    """Mark the blocks in containers without content.
+
+    A container with most of the page's running text is layout: one inside an
+    article or on a page without any, or one around the only articles there are.
+    """
+    for block in blocks:
+        block.boilerplate = bool(block.containers)
+    possible = {c for b in blocks for c in b.containers
+                if (c.layout and (c.section or not has_article)) or c.has_article}
+    if not possible:
+        return
+    running = [(b, len(b.text)) for b in blocks if is_running_text(b)]
+    total = sum(n for _, n in running)
+    elsewhere = any(not b.containers for b, _ in running)
+    layout = {c for c in possible if (c.layout or not elsewhere)
+              and 2 * sum(n for b, n in running if c in b.containers) > total}
+    for block in blocks:
+        block.boilerplate = any(c not in layout for c in block.containers)
 
 
 def split_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with white space squeezed and references decoded."""
     blocks: list[Block] = []
-    open_sections: list[tuple[str, bool, int]] = []     # tag, boilerplate, article
+    open_sections: list[tuple[str, tuple[Container, ...], int]] = []     # tag, containers without content, article
     pieces: list[str] = []
     links = linked = articles = 0
 
@@ -82,8 +116,8 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, boilerplate, article = open_sections[-1] if open_sections else ("", False, 0)
-            blocks.append(Block(text, min(linked, len(text)), boilerplate, article))
+            _, containers, article = open_sections[-1] if open_sections else ("", (), 0)
+            blocks.append(Block(text, min(linked, len(text)), containers, article))
         pieces.clear()
         linked = 0
 
@@ -106,26 +140,40 @@ def split_blocks(page: str) -> list[Block]:
                 while open_sections.pop()[0] != tag:
                     pass
             continue
-        _, boilerplate, article = open_sections[-1] if open_sections else ("", False, 0)
-        if tag in MAIN_TAGS and not article:
-            articles += 1
-            article = articles
+        _, containers, article = open_sections[-1] if open_sections else ("", (), 0)
+        if tag in MAIN_TAGS:
+            # An article is content whatever the layout around it is called, but not among texts of others.
+            containers = tuple(c for c in containers if not c.layout)
+            for container in containers:
+                container.has_article = True
+            if not article:
+                articles += 1
+                article = articles
         # The header of an article holds its title, not the site's.
-        own = tag in BOILERPLATE_TAGS and not (tag == "header" and article)
-        named = tag != "body" and _names_boilerplate(part["attributes"]) and not (tag == "header" and article)
-        open_sections.append((tag, boilerplate or own or named, article))
+        elif tag != "body" and not (tag == "header" and article):
+            names = _boilerplate_names(part["attributes"])
+            if names or tag in BOILERPLATE_TAGS:
+                layout = (tag in LAYOUT_TAGS or tag not in BOILERPLATE_TAGS) and not names & OTHERS_NAMES
+                containers += (Container(layout, article),)
+        open_sections.append((tag, containers, article))
     close()
+    mark_boilerplate(blocks, articles > 0)
     return blocks
 
 
+def is_running_text(block: Block) -> bool:
+    """Whether a block is long, mostly outside links and has its share of stop words."""
+    if len(block.text) < LONG_BLOCK or block.linked > LINK_SHARE * len(block.text):
+        return False
+    words = _WORDS.findall(block.text.lower())
+    return sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * max(len(words), 1)
+
+
 def decide(block: Block) -> bool | None:
     """True for content, False for boilerplate, None if the block alone does not tell."""
     if block.boilerplate or block.linked > LINK_SHARE * len(block.text):
         return False
-    if len(block.text) < LONG_BLOCK:
-        return None
-    words = _WORDS.findall(block.text.lower())
-    return True if sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * max(len(words), 1) else None
+    return is_running_text(block) or None
 
 
 def main_text(page: str) -> str:

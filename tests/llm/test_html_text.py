@@ -23,6 +23,13 @@ PAGES = {
     "<article><h1>Only</h1><p>Few.</p><p>Words.</p></article><div>Elsewhere</div>": "Only Few. Words.",
     f"<article><p>{LONG}</p><p>cut &am": f"{LONG} cut &am",
     f"<article><p>{LONG}</p><p>1 < 2 &lt; 3</p><p": f"{LONG} 1 < 2 < 3",
+    f"<main class='with-sidebar'><p>{LONG}</p></main>": LONG,
+    f"<div class='layout has-sidebar'><article class='share-card'><p>{LONG}</p></article><aside>{LONG}</aside></div>": LONG,
+    f"<form><div><p>{LONG}</p><p>{LONG}</p></div><div class=footer>{LONG}</div></form>": f"{LONG} {LONG}",
+    f"<main><div class='no-sidebar'><p>{LONG}</p></div></main>": LONG,
+    f"<div class='no-comments'><article><p>{LONG}</p></article></div><footer>Imprint</footer>": LONG,
+    f"<article><p>{LONG}</p></article><div id=comments><article><p>{LONG}</p><p>{LONG}</p></article></div>": LONG,
+    f"<div class=cookies>{LONG}</div><article><p>Short.</p></article>": "Short.",
     "<nav><a href=/>Home</a></nav>": "",
 }
 

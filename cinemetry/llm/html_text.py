@@ -51,12 +51,17 @@ header main menu nav noscript ol section select table ul""".split())
 BREAKS = SECTIONS | frozenset("""address br caption dd dt figcaption h1 h2 h3 h4 h5 h6 head hr html legend li option p
 pre summary tbody td tfoot th thead tr""".split())
 
+# Elements that end where the next of their kind starts; a paragraph ends at any block.
+ITEMS = frozenset("dd dt li option p td th tr".split())
+
 _PARTS = re.compile(rf"""
     <!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
+  | <svg\b(?:"[^"]*"|'[^']*'|[^'">])*(?<=/)>
   | <(?P<skip>{SKIPPED})\b[^>]*(?:>.*?(?:</(?P=skip)\s*>|\Z)|\Z)
   | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)
   | (?P<text>[^<]+|<)""", re.I | re.S | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TARGET = re.compile(r"""(?:^|[\s"'/])href\s*=""", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -110,7 +115,9 @@ def split_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     open_sections: list[tuple[str, tuple[Container, ...], int]] = []     # tag, containers without content, article
     pieces: list[str] = []
-    links = linked = articles = 0
+    linked = articles = 0
+    links = False
+    holder, inside = "", 0       # the last block element opened before a link, and those open inside it
 
     def close() -> None:
         nonlocal linked
@@ -129,10 +136,17 @@ def split_blocks(page: str) -> list[Block]:
             continue
         tag = (part["tag"] or "").lower()
         if tag == "a":
-            links = 0 if part["end"] else 1
+            links, inside = not part["end"] and bool(_TARGET.search(part["attributes"])), 0
         if tag not in BREAKS:
             continue
         close()
+        if tag not in ("br", "hr"):
+            # A link without an end tag ends with the block that it stands in.
+            if links and not inside and (part["end"] or holder == "p" or (holder == tag and tag in ITEMS)):
+                links = False
+            inside += -1 if part["end"] else 1
+            if not links:
+                holder = "" if part["end"] else tag
         if tag not in SECTIONS:
             continue
         if part["end"]:

@@ -30,6 +30,10 @@ PAGES = {
     f"<div class='no-comments'><article><p>{LONG}</p></article></div><footer>Imprint</footer>": LONG,
     f"<article><p>{LONG}</p></article><div id=comments><article><p>{LONG}</p><p>{LONG}</p></article></div>": LONG,
     f"<div class=cookies>{LONG}</div><article><p>Short.</p></article>": "Short.",
+    f"<article><a name=part2><p>{LONG}</p><a id='x'/><p>{LONG}</p></article>": f"{LONG} {LONG}",
+    f"<article><p><a href=x>Open link</p><p>{LONG}</p><p><a href=y>Another<p>{LONG}</article>": f"{LONG} {LONG}",
+    f"<div><p>{LONG}</p><a href=x><h2>Card</h2><p>{LONG}</p></a></div>": LONG,
+    f"<article><svg class='x' viewBox='0 0 1 1'/><p>{LONG}</p><svg><text>no</text></svg></article>": LONG,
     "<nav><a href=/>Home</a></nav>": "",
 }
 

@@ -194,23 +194,24 @@ def main_text(page: str) -> str:
     """The content blocks of a page, joined by one space.
 
     An undecided block takes the label of the nearest decided one of the same
-    article, or outside articles of the rest of the page, links and known
-    containers left aside; at equal distance content wins. With no such block it
-    is content, unless the page has an article elsewhere.
+    article, or outside articles of the rest of the page, known containers left
+    aside; at equal distance content wins. Links inside an article, such as its
+    author's, tell nothing about their neighbours. With no such block it is
+    content, unless the page has an article elsewhere.
     """
     blocks = split_blocks(page)
     has_article = any(b.section and not b.boilerplate for b in blocks)
     for section in {b.section for b in blocks}:
         own = [b for b in blocks if b.section == section and not b.boilerplate]
         first = [decide(b) for b in own]
-        decided = [i for i, label in enumerate(first) if label is not None]
+        decided = [i for i, label in enumerate(first) if label or (label is False and not section)]
         default = bool(section) or not has_article
         at = 0
         for i, block in enumerate(own):
             while at < len(decided) and decided[at] < i:
                 at += 1
             near = [(abs(j - i), not first[j]) for j in decided[max(at - 1, 0):at + 1]]
-            block.label = not min(near)[1] if near else default
+            block.label = first[i] if first[i] is not None else not min(near)[1] if near else default
     return " ".join(b.text for b in blocks if b.label)
 
 

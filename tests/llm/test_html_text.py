@@ -34,6 +34,8 @@ PAGES = {
     f"<article><p><a href=x>Open link</p><p>{LONG}</p><p><a href=y>Another<p>{LONG}</article>": f"{LONG} {LONG}",
     f"<div><p>{LONG}</p><a href=x><h2>Card</h2><p>{LONG}</p></a></div>": LONG,
     f"<article><svg class='x' viewBox='0 0 1 1'/><p>{LONG}</p><svg><text>no</text></svg></article>": LONG,
+    f"<article><h1>Title</h1><p><a href=x>By the author</a></p><p>{LONG}</p></article>": f"Title {LONG}",
+    f"<article><p>{LONG}</p><p><b>One.</b></p><p>End.</p><p><a href=x>More</a></p></article>": f"{LONG} One. End.",
     "<nav><a href=/>Home</a></nav>": "",
 }
 

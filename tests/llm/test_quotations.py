@@ -27,5 +27,15 @@ def test_replies_follow_their_originals(spark):
     assert got[12].text == "Where?" and got[13].text == "At one instead" and got[21].text == ""
 
 
+def test_replies_that_quote_parts(spark):
+    # Messages are made up for the test.
+    mail = [(1, "Hello,\nThe boat leaves at six.\nBring a coat.\nAnna"), (2, "Hello,\nWho has the keys?\nThe door is shut.\nBen"),
+            (3, "> Bring a coat.\nI will."), (4, "> Hello,\n> The door is shut.\nI have them."),
+            (5, "> The boat leaves at six.\nFine.\n> Who has the keys?\n> The door is shut.\nNot me."),
+            (6, "Ben"), (7, "> Ben\nYes?"), (8, "> > The door is shut.\n> I have them.\nGood.")]
+    got = build_conversations(spark.createDataFrame([(i, t, "", "") for i, t in mail], SCHEMA)).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: None, 7: 6, 8: 4}
+
+
 def test_empty_table(spark):
     assert build_conversations(spark.createDataFrame([], SCHEMA)).collect() == []

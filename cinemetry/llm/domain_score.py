@@ -1,23 +1,26 @@
 """Scoring texts by the difference of two language models' cross-entropies.
 
-The target model counts character trigrams of texts labelled as good, the
-background model those of all texts. Both share one vocabulary, the most
-frequent characters of the corpus, and are matched in size before smoothing. A
-character's loss under a model is its negative log probability after the two
-characters before it; the mean difference between the losses scores a text:
-the higher, the closer it is to the target. Counts cover every text of the
-corpus, while the table of differences has a fixed size.
+The target model counts texts labelled as good, the background model all texts;
+they are matched in size before smoothing. Each has two parts. One counts all
+words of the corpus, in a distributed table that grows with it; scripts without
+spaces count by characters. The other counts trigrams of the most frequent
+characters and judges spelling and word endings, also of words seen once; its
+table has a fixed size. A loss is a negative log probability, and the differences
+between the losses of both parts, summed over a text and divided by its
+characters, score it: the higher, the closer it is to the target.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.llm import shingles
 from cinemetry.llm.shingles import grouped
 from cinemetry.llm.tables import read_corpus, text_measures
 from cinemetry.session import shared_dir
@@ -25,6 +28,8 @@ from cinemetry.session import shared_dir
 SYMBOLS = 128             # vocabulary size: 0 for other characters, 1 for the start of a text
 SMOOTHING = 4.0           # weight of the shorter context, in occurrences
 CHARS_AT_ONCE = 1_000_000
+# Thai to Tibetan, Burmese, Khmer, and the characters of Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def code_points(texts: list[str]) -> np.ndarray:
@@ -102,22 +107,60 @@ def loss_differences(target: np.ndarray, every: np.ndarray) -> np.ndarray:
     return (losses(every * scale) - losses(target)).astype(np.float32)
 
 
-def score_texts(docs: DataFrame, symbols: np.ndarray, differences: np.ndarray) -> DataFrame:
-    """(doc_id, n_tokens, score), one row per input row; null and empty texts score 0."""
+def trigram_scores(text: str, symbols: np.ndarray, differences: np.ndarray) -> Column:
+    """(n_tokens, score) of a column of texts: their characters and the mean difference of their trigrams."""
 
     def score(texts: list[str]) -> pa.StructArray:
         found, sizes = trigrams(texts, symbols)
         sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), differences[found], len(texts))
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums / np.maximum(sizes, 1))], ["n_tokens", "score"])
 
-    measured = text_measures(score, "n_tokens long, score double", CHARS_AT_ONCE)
-    return docs.select("doc_id", measured("text").alias("_s")).select("doc_id", "_s.*")
+    return text_measures(score, "n_tokens long, score double", CHARS_AT_ONCE)(text)
+
+
+def score_texts(docs: DataFrame, symbols: np.ndarray, differences: np.ndarray) -> DataFrame:
+    """(doc_id, n_tokens, score) by trigrams alone, one row per input row; null and empty texts score 0."""
+    return docs.select("doc_id", trigram_scores("text", symbols, differences).alias("_s")).select("doc_id", "_s.*")
+
+
+def count_words(texts: list[str]) -> pa.StructArray:
+    """(keys, times) of each text: the hashes of its different words and how often each occurs."""
+    hashes, sizes = shingles.hash_words([UNSPACED.sub(r" \g<0> ", t) for t in texts])
+    owners = np.repeat(np.arange(len(texts)), sizes)
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    starts = np.flatnonzero(new)
+    times = np.diff(np.append(starts, len(hashes))).astype(np.int32)
+    offsets = pa.array(np.searchsorted(owners[starts], np.arange(len(texts) + 1)).astype(np.int32))
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(hashes[starts].view(np.int64))),
+                                       pa.ListArray.from_arrays(offsets, pa.array(times))], ["keys", "times"])
+
+
+def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, score) by words and trigrams, one row per input row; null and empty texts score 0."""
+    shared_dir(docs.sparkSession)
+    symbols = vocabulary(docs)
+    differences = loss_differences(*count_trigrams(docs, target_ids, symbols))
+    words = text_measures(count_words, "keys array<long>, times array<int>", shingles.CHARS_AT_ONCE)
+    rows = (docs.select("doc_id", trigram_scores("text", symbols, differences).alias("_s"), words("text").alias("_w"))
+            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "_s.*", "_w.*").checkpoint(eager=True))
+    pairs = F.inline(F.arrays_zip("keys", "times"))
+    target = target_ids.select("doc_id").distinct()
+    counts = (rows.select(pairs).groupBy("keys").agg(F.sum("times").alias("every"))
+              .join(rows.join(target, "doc_id", "left_semi").select(pairs).groupBy("keys").agg(F.sum("times").alias("target")),
+                    "keys", "left").select("keys", "every", F.coalesce("target", F.lit(0)).alias("target"))
+              .checkpoint(eager=True))
+    scale = counts.agg(F.coalesce(F.sum("target") / F.sum("every"), F.lit(0.0))).first()[0]
+    # Both models have the same size and vocabulary, so only the counts differ.
+    difference = F.log((F.col("target") + 1) / (F.col("every") * scale + 1))
+    sums = (rows.select("row", pairs).join(counts.select("keys", difference.alias("difference")), "keys")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("difference")).alias("words")))
+    by_words = F.coalesce("words", F.lit(0.0)) / F.greatest("n_tokens", F.lit(1))
+    return rows.drop("keys", "times").join(sums, "row", "left").select("doc_id", "n_tokens", (F.col("score") + by_words).alias("score"))
 
 
 def closeness_to_good_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored against the documents that are labelled as good."""
-    shared_dir(spark)
-    docs = read_corpus(spark, folder, "documents")
-    good = read_corpus(spark, folder, "labels").where("quality = 1")
-    symbols = vocabulary(docs)
-    return score_texts(docs, symbols, loss_differences(*count_trigrams(docs, good, symbols)))
+    return score_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels").where("quality = 1"))

@@ -16,7 +16,8 @@ from cinemetry.llm.tables import read_corpus
 from cinemetry.session import shared_dir
 
 RATIO = 0.01
-MIN_PAGES = 5                     # a line on fewer pages is never boilerplate, however small the site
+MIN_PAGES = 5                     # a line on fewer pages is boilerplate only if most pages of the site hold it
+FEWEST_PAGES = 3                  # and never on fewer than these
 BROADCAST_LINES = 500_000         # 4 MB of line keys
 
 
@@ -41,9 +42,11 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
              .dropDuplicates(["_site", "page"]).join(families, "page").select("_site", "family", "lines")
              .checkpoint(eager=True))
     held = (keyed.select("_site", "family", F.explode("lines").alias("line"))
-            .distinct().groupBy("_site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
+            .distinct().groupBy("_site", "line").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= min(min_pages, FEWEST_PAGES)))
     totals = keyed.select("_site", "family").distinct().groupBy("_site").agg(F.count(F.lit(1)).alias("total"))
-    return (held.join(totals, "_site").where(F.col("n") > ratio * F.col("total"))
+    enough = (F.col("n") >= min_pages) | (2 * F.col("n") > F.col("total"))
+    return (held.join(totals, "_site").where(enough & (F.col("n") > ratio * F.col("total")))
             .groupBy("_site").agg(F.collect_list("line").alias("_lines")))
 
 

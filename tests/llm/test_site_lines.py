@@ -40,3 +40,10 @@ def test_edited_copies_are_one_page(spark):
     texts = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [texts[i] for i in range(8)] == versions
     assert texts[100].startswith("own0x0 ")
+
+
+def test_menu_of_a_four_page_site(spark):
+    # Made up for the test.
+    rows = [(i, "a", f"Menu\nown words of page {i} here" + ("\nquoted twice" if i < 2 else ""), "", "") for i in range(4)]
+    texts = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts[0] == "own words of page 0 here\nquoted twice" and texts[3] == "own words of page 3 here"

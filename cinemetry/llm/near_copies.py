@@ -9,25 +9,26 @@ that two similar sets still had nothing in common shrinks with the k-th power;
 prefixes are cut where it falls below MISS.
 
 Documents with equal sets are one row from the start. Sets with the same prefix
-and size form one group. In a first round every group is compared with one other
-group for each prefix shingle that it shares, and its members with one of them;
-this joins the versions of one text without comparing each with each. In a second
-round, sets that share a prefix shingle and are still apart are compared, however
-many there are. A short sketch of each set gives a lower bound on how many shingles
-two sets do not share; pairs that it rules out are not formed. All others are
-verified on the whole texts.
+and size form one group. The comparison runs in three steps, and each leaves out sets
+that the step before has joined. First every group is compared with one other group
+for each prefix shingle that it shares, and its members with one of them. Then every
+set is compared with the set of another component that looks most like it. At last
+all pairs that share a prefix shingle and are still apart are compared, however many
+there are. A short sketch of each set gives a lower bound on how many shingles two sets
+do not share; pairs that it rules out are not formed. All others are verified on the
+whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.llm.shingles import CHARS_AT_ONCE, grouped, shingle_sets, similar
+from cinemetry.llm.shingles import grouped, shingle_sets, similar
 from cinemetry.llm.tables import read_corpus
 from cinemetry.operators.graph import connected_components
 from cinemetry.session import shared_dir
@@ -38,6 +39,9 @@ COUNTERS = 1 << 20
 BLOCK = 1 << 14
 LEADERS = 16
 SKETCH_BITS = 512
+SETS_AT_ONCE = 1024                  # of one shingle, compared in one piece of work
+MEMBERS_AT_ONCE = 64                 # of one text, verified in one piece of work
+BROADCAST_TEXTS = 1_000_000          # keys of texts to fetch: about 60 MB
 
 
 def count_shingles(docs: DataFrame) -> np.ndarray:
@@ -77,14 +81,17 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > usual, 1 + np.log2(np.maximum(counts / usual, 1)), 0).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The first shingles of a set, rare ones first, that a similar set must share one of."""
+def prefix(shingles: np.ndarray, levels: np.ndarray, miss: float = MISS) -> np.ndarray:
+    """The first shingles of a set, rare ones first, that a similar set must share one of.
+
+    With ``miss`` 0 they are as many as make this certain.
+    """
     n = len(shingles)
     needed = n - (-(-PERCENT * n // 100)) + 1 if n else 0
     level = levels[(shingles & np.uint64(len(levels) - 1)).astype(np.int64)]
     rare = int((level == 0).sum())
-    if 4 * rare > n:
-        enough = int(np.ceil(np.log(MISS) / np.log(n / (4 * rare))))
+    if miss and 4 * rare > n:
+        enough = int(np.ceil(np.log(miss) / np.log(n / (4 * rare))))
         if enough <= rare:
             needed = min(needed, enough)
     # Low bits choose the counter, so the order among equals goes by the rotated value.
@@ -103,14 +110,14 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def describe_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+def describe_documents(docs: DataFrame, levels: np.ndarray, miss: float = MISS) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_a, set_b, sketch, prefix) per row; set_a and set_b identify the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in grouped(batch.column("text")):
                 sets = shingle_sets(texts)
-                prefixes = [prefix(s, levels) for s in sets]
+                prefixes = [prefix(s, levels, miss) for s in sets]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 words = SKETCH_BITS // 64 * np.arange(len(sets) + 1, dtype=np.int32)
                 rows = batch.slice(first, len(texts))
@@ -165,10 +172,9 @@ def few_differences(n: str, sketch: str, other_n: str, other_sketch: str) -> Col
 
 
 def leading_pairs(members: DataFrame, places: DataFrame) -> DataFrame:
-    """(a, b): each member with its group's leader, each leader with the first one of its places."""
+    """(a, b): each member b with its group's leader, each leader with the first one of its places."""
     inside = members.where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
-    between = places.where("leader <> first").select(F.least("first", "leader").alias("a"),
-                                                     F.greatest("first", "leader").alias("b")).distinct()
+    between = places.where("leader <> first").select(F.col("first").alias("a"), F.col("leader").alias("b")).distinct()
     known = members.select("set_id", "n_shingles", "sketch")
     possible = (between.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
                 .where(sizes_fit("n_a", "n_b") & few_differences("n_a", "sketch_a", "n_b", "sketch_b"))
@@ -176,68 +182,152 @@ def leading_pairs(members: DataFrame, places: DataFrame) -> DataFrame:
     return inside.unionByName(possible)
 
 
-def remaining_pairs(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
+def meetings(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
+    """(cell, side, set_id, component, n_shingles, left, sketch): who is to be compared with whom.
+
+    Rows of one cell share a shingle; those of side 0 meet those of side 1, and
+    without a side 1 each other. Shingles whose sets are all in one component have no
+    cell. Frequent ones are cut into blocks with a cell for each pair of blocks; sets
+    of their largest component form blocks of their own, which do not meet each other.
+    """
+    labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
+        "set_id", "n_shingles", "sketch", "group_id", F.coalesce("component", "set_id").alias("component"))
+    weights = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
+    held = labelled.groupBy("group_id", "component").agg(F.count(F.lit(1)).alias("n")).join(weights, "component")
+    mixed = (places.select("shingle", "group_id").join(held, "group_id").groupBy("shingle")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"),
+                  F.max(F.struct("weight", "component"))["component"].alias("main"))
+             .where("low < high").select("shingle", "main", F.ceil(F.col("n") / SETS_AT_ONCE).cast("int").alias("blocks")))
+    found = (places.select("shingle", "group_id", "left").join(mixed, "shingle").join(labelled, "group_id")
+             .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
+
+    def cells(first: Column, last: Column, cell: Callable[[Column], Column]) -> Column:
+        return F.when(first <= last, F.transform(F.sequence(first, last), cell)).otherwise(F.array())
+
+    block, blocks, zero = F.col("block"), F.col("blocks"), F.lit(0)
+    # Blocks of other sets are numbered from 0, those of the largest component follow.
+    as_row = cells(block, 2 * blocks - 1, lambda j: F.struct(block.alias("i"), j.alias("j"), F.lit(0).alias("side")))
+    as_column = cells(zero, block - 1, lambda i: F.struct(i.alias("i"), block.alias("j"), F.lit(1).alias("side")))
+    of_main = cells(zero, blocks - 1, lambda i: F.struct(i.alias("i"), (blocks + block).alias("j"), F.lit(1).alias("side")))
+    alone = F.array(F.struct(zero.alias("i"), zero.alias("j"), zero.alias("side")))
+    where = (F.when(blocks == 1, alone).when(F.col("component") == F.col("main"), of_main)
+             .otherwise(F.concat(as_row, as_column)))
+    return (found.withColumn("at", F.explode(where))
+            .select(F.xxhash64("shingle", "at.i", "at.j").alias("cell"), "at.side", "set_id", "component", "n_shingles", "left",
+                    "sketch"))
+
+
+def pairs_apart(members: DataFrame, places: DataFrame, linked: DataFrame, nearest: bool) -> DataFrame:
     """(a, b): sets that share a place but no component yet, and can still be similar.
 
     If a place is the first shingle that two sets have in common, all they share is
     among what is left from there in both. Similar sets always pass this test at
     that place, while versions of a text that differ too much fail at every place.
+    With ``nearest`` each set comes with one other only, the one with the most similar sketch.
     """
-    labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
-        "set_id", "n_shingles", "sketch", "group_id", F.coalesce("component", "set_id").alias("component"))
-    mixed = (places.select("shingle", "group_id").join(labelled.select("group_id", "component"), "group_id")
-             .groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    found = (places.select("shingle", "group_id", "left").join(mixed, "shingle").join(labelled, "group_id")
-             .select("shingle", "set_id", "n_shingles", "sketch", "left", "component"))
-    components = found.select("shingle", "component").distinct()
-    across = (components.join(components.toDF("shingle", "other"), "shingle").where("component < other"))
-    left = found.toDF("shingle", "a", "n_a", "sketch_a", "left_a", "component")
-    right = found.toDF("shingle", "b", "n_b", "sketch_b", "left_b", "other")
-    enough = F.least("left_a", "left_b") * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT
-    return (across.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-            .where(enough & few_differences("n_a", "sketch_a", "n_b", "sketch_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        cell, side, ids, component, n, left = (rows.column(i).to_numpy() for i in range(6))
+        sketches = rows.column(6).combine_chunks().flatten().to_numpy().reshape(len(rows), -1).view(np.uint64)
+        last = np.flatnonzero(np.append(cell[1:] != cell[:-1], True))
+        ends = np.repeat(last + 1, np.diff(last, prepend=-1))
+        sided = np.repeat(np.add.reduceat(side, np.append(0, last[:-1] + 1)) > 0, np.diff(last, prepend=-1))
+        a, found, step = np.arange(len(rows)), [], 1
+        while (a := a[a + step < ends[a]]).size:  # each row with the one ``step`` rows on
+            b = a + step
+            both = n[a] + n[b]
+            fits = ((component[a] != component[b]) & (~sided[a] | (side[a] != side[b]))
+                    & (np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * PERCENT)
+                    & (np.minimum(left[a], left[b]) * (100 + PERCENT) >= both * PERCENT))
+            x, y = a[fits], b[fits]
+            bits = np.bitwise_count(sketches[x] ^ sketches[y]).sum(axis=1, dtype=np.int64)
+            near = bits * (100 + PERCENT) <= both[fits] * (100 - PERCENT)
+            found.append(np.stack([ids[x[near]], ids[y[near]], bits[near]]))
+            step += 1
+        a, b, bits = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        if nearest:
+            a, b, bits = np.append(a, b), np.append(b, a), np.append(bits, bits)
+            order = np.lexsort((b, bits, a))
+            keep = order[np.append(True, np.diff(a[order]) != 0)[:len(order)]]
+        else:
+            a, b = np.minimum(a, b), np.maximum(a, b)
+            order = np.lexsort((b, a))
+            keep = order[np.append(True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0))[:len(order)]]
+        return pa.RecordBatch.from_arrays([pa.array(v[keep]) for v in (a, b, bits)], ["a", "b", "bits"])
+
+    rows = meetings(members, places, linked).repartition("cell").sortWithinPartitions("cell", "side")
+    pairs = rows.mapInArrow(lambda batches: map(compare, whole_groups(batches)), "a long, b long, bits long")
+    if nearest:
+        best = pairs.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
+        return best.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.select("a", "b").distinct()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows again, cut only where the first column changes."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        key = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if cut or (waiting and waiting[-1].column(0)[-1].as_py() != key[0]):
+            waiting.append(batch.slice(0, cut))
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of sets whose whole texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    samples = sets.join(wanted, "set_id").select("set_id", F.col("sample.doc_id").alias("id"),
-                                                 F.col("sample.text_key").alias("key"))
+    """The pairs of sets whose whole texts are similar.
+
+    The text of ``a`` travels once for every MEMBERS_AT_ONCE partners.
+    """
+    counts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_AT_ONCE).cast("int").alias("parts"))
+    members = pairs.join(counts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b")
+    wanted = members.select("a", "part", F.col("a").alias("set_id")).distinct().unionByName(
+        members.select("a", "part", F.col("b").alias("set_id")))
+    keys = (wanted.join(sets.select("set_id", "sample"), "set_id")
+            .select("a", "part", "set_id", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
+            .checkpoint(eager=True))
+    few = keys.count() <= BROADCAST_TEXTS
     texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-             .join(samples, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-             .select("set_id", "text").dropDuplicates(["set_id"]))
-
-    def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        out: list[bool] = []
-        known: dict[str, int] = {}
-        size, rows = 0, []
-        for i, (x, y) in enumerate(zip(a, b), 1):
-            pair = x.as_py(), y.as_py()
-            size += sum(len(t) for t in pair if t not in known)
-            rows.append(tuple(known.setdefault(t, len(known)) for t in pair))
-            if size >= CHARS_AT_ONCE or i == len(a):
-                found = shingle_sets(list(known))
-                out += [similar(found[j], found[k], PERCENT) for j, k in rows]
-                known, size, rows = {}, 0, []
-        return pa.array(out, pa.bool_())
-
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .where(F.arrow_udf(check, "boolean")("text_a", "text_b")).select("a", "b"))
-
-
-def label_rows(docs: DataFrame) -> DataFrame:
+             .join(F.broadcast(keys) if few else keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+             .select("a", "part", "set_id", "text"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, own = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            firsts, ids = batch.column("a").to_pylist(), batch.column("set_id").to_pylist()
+            for at, group in grouped(batch.column("text")):
+                found = []
+                for first, one, shingles in zip(firsts[at:], ids[at:], shingle_sets(group)):
+                    if one == first:
+                        leader, own = first, shingles
+                    elif leader == first and similar(own, shingles, PERCENT):
+                        found.append((first, one))
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    # The text that the others are compared with comes first.
+    return (texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("set_id") != F.col("a"))
+            .select("a", "set_id", "text").mapInArrow(check, "a long, b long"))
+
+
+def label_rows(docs: DataFrame, miss: float = MISS) -> DataFrame:
     """(doc_id, text_key, n_shingles, component_id), one row per input row; text_key is xxhash64(text).
 
     ``component_id`` is the smallest doc_id that links of similar texts reach from
     the row's text. Texts without words have no shingles and are linked with
     nothing; null texts are such texts. Rows without an id count as texts but
-    never name a component. A repeated id is judged by the text of each row.
+    never name a component. A repeated id is judged by the text of each row. Two
+    similar sets are missed with a probability below ``miss``; 0 leaves no doubt,
+    at the price of longer prefixes.
     """
     shared_dir(docs.sparkSession)
     levels = frequency_levels(count_shingles(docs))
-    rows = describe_documents(docs, levels).checkpoint(eager=True)
+    rows = describe_documents(docs, levels, miss).checkpoint(eager=True)
     key = ["n_shingles", "set_a", "set_b"]
     sets = (rows.where("n_shingles > 0").groupBy(*key)
             .agg(F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
@@ -246,8 +336,11 @@ def label_rows(docs: DataFrame) -> DataFrame:
             .withColumn("set_id", F.monotonically_increasing_id()))
     members, places = (part.checkpoint(eager=True) for part in group_sets(sets))
     links = verify(leading_pairs(members, places).checkpoint(eager=True), docs, sets).checkpoint(eager=True)
-    rest = remaining_pairs(members, places, connected_components(links, "a", "b")).checkpoint(eager=True)
-    linked = connected_components(links.unionByName(verify(rest, docs, sets)), "a", "b")
+    for nearest in (True, False):
+        linked = connected_components(links, "a", "b")
+        apart = pairs_apart(members, places, linked, nearest).checkpoint(eager=True)
+        links = links.unionByName(verify(apart, docs, sets)).checkpoint(eager=True)
+    linked = connected_components(links, "a", "b")
     named = sets.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
         *key, "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -267,10 +360,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Texts without words stay. Of repeated rows with one id and text, one stays.
     """
     kept = (label_rows(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-            .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+            .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct())
+    # Inside a struct the columns cannot clash with the ones added here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,25 @@ def test_components_equal_brute_force(spark, seed):
     assert sorted(map(tuple, join.near_copies(docs).collect())) == brute_force(rows)
 
 
+def test_large_groups_in_pieces(spark, monkeypatch):
+    # Made up for the test: versions of one text, some too different from all others, and exact prefixes.
+    monkeypatch.setattr(join, "SETS_AT_ONCE", 5)
+    monkeypatch.setattr(join, "MEMBERS_AT_ONCE", 2)
+    monkeypatch.setattr(join, "BROADCAST_TEXTS", 0)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(70):
+        own = list(base)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            own[rng.randrange(len(own))] = f"x{i}"
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame([(i, t, "own") for i, t in rows], SCHEMA)
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in join.label_rows(docs, miss=0).collect())
+    assert got == brute_force(rows)
+    assert len({component for *_, component in got}) > 1
+
+
 def test_sketches_differ_in_no_more_bits_than_sets():
     rng = random.Random(5)
     for size in (1, 30, 400, 5000):
@@ -61,6 +80,15 @@ def test_sketches_differ_in_no_more_bits_than_sets():
     assert not join.sketch(np.zeros(0, np.uint64)).any()
 
 
+def test_dropped_copies_keep_every_column(spark):
+    # Made up for the test: columns named like helpers, a very long text in two versions.
+    text = " ".join(f"word{i}" for i in range(200_000))
+    rows = [(1, "one two three", 5, "k", "t"), (2, "ONE two three", 6, "k", "t"), (3, text, 7, "k", "t"), (4, text + " end", 8, "k", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _key string, _text_key string")
+    kept = join.drop_copies(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "the same text in several rows of the table"
     rows = [(3, text, ""), (3, text, ""), (None, text, ""), (7, text, ""), (7, "another text with other words in it", ""), (9, None, None)]

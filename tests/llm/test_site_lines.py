@@ -1,5 +1,9 @@
 """Boilerplate lines of hand-made sites."""
 
+import math
+import random
+from collections import Counter
+
 from cinemetry.llm.site_lines import drop_site_lines
 
 SCHEMA = "doc_id long, source string, text string, _note string, lines string"
@@ -47,3 +51,27 @@ def test_menu_of_a_four_page_site(spark):
     rows = [(i, "a", f"Menu\nown words of page {i} here" + ("\nquoted twice" if i < 2 else ""), "", "") for i in range(4)]
     texts = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert texts[0] == "own words of page 0 here\nquoted twice" and texts[3] == "own words of page 3 here"
+
+
+def test_columns_named_like_helpers_and_long_texts(spark, monkeypatch):
+    # Made up for the test; the keys are also joined without a broadcast.
+    monkeypatch.setattr("cinemetry.llm.site_lines.BROADCAST_LINES", 0)
+    rows = [(i, "a", f"own text {i}\n\tMenu", "s", "l", "k") for i in range(12)] + [(20, "a", "long line\n" * 50_000 + "Menu", "s", "l", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, site string, lines string, row string")
+    cleaned = drop_site_lines(docs)
+    assert cleaned.columns == docs.columns
+    got = {r.doc_id: r for r in cleaned.collect()}
+    assert got[3] == (3, "a", "own text 3", "s", "l", "k") and got[20].text == "\n".join(["long line"] * 50_000)
+
+
+def test_counts_equal_brute_force(spark):
+    # Made up for the test: pages of random lines, no two of them near copies.
+    rng = random.Random(4)
+    rows = [(i, rng.choice("abc"), "\n".join([f"page {i} " + " ".join(str(rng.random()) for _ in range(30))]
+                                             + [f"line {int(rng.random() ** 3 * 40)}" for _ in range(4)]), "", "") for i in range(300)]
+    held, total = Counter(), Counter(source for _, source, *_ in rows)
+    for _, source, text, *_ in rows:
+        held.update((source, line) for line in set(text.split("\n")))
+    menu = {k for k, n in held.items() if n - 1.7 * math.sqrt(n * (1 - n / total[k[0]]) + 2) > 0.05 * total[k[0]]}
+    got = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, SCHEMA), ratio=0.05).collect()}
+    assert menu and got == {i: "\n".join(x for x in text.split("\n") if (source, x) not in menu) for i, source, text, *_ in rows}

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cinemetry.session import shared_dir
 
+EDGES_PER_TASK = 250_000
+
 
 def _freeze(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -114,7 +116,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     then to itself and its smaller ones. Groups end up as stars around their
     smallest vertex, in a number of rounds that grows with the logarithm of the
     longest path. Each step reduces edges before it joins them, so a vertex with
-    very many neighbours is not gathered in one task.
+    very many neighbours is not gathered in one task. The number of tasks follows
+    the number of edges: many rounds over few edges would else write a file for
+    every shuffle partition in each of them.
     """
     ids = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     state = _freeze(ids.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -124,18 +128,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break
-        before = now
+        before, tasks = now, math.ceil((now[0] + 1) / EDGES_PER_TASK)
+        state = state.coalesce(tasks)
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("v"), F.min("b")).alias("m"))
         # state holds (larger, smaller): the larger neighbour learns what the smaller knows.
         large = (state.join(least, F.col("b") == F.col("v"))
-                 .select("a", F.col("m").alias("b")).distinct())
+                 .select("a", F.col("m").alias("b")).coalesce(tasks).distinct().coalesce(tasks))
         least = large.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
         small = large.join(least, F.col("a") == F.col("v")).select("b", "v", "m")
         state = _freeze(small.select(F.explode(F.array(
             F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-            .select("e.*").where("a > b").distinct())
+            .select("e.*").where("a > b").coalesce(tasks).distinct().coalesce(tasks))
     stars = state.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
     alone = loops.unionByName(state.select(F.col("b").alias("a"))).distinct()
     alone = alone.join(state.select("a").distinct(), "a", "left_anti")

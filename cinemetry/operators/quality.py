@@ -175,13 +175,18 @@ def _row_failures(name: str) -> list[F.Column]:
     return failures
 
 
+def row_violations(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Not-null, row and length rules in one pass per table."""
+    return _union([_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES])
+
+
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One report over every rule: (table_name, rule, row_key), each violation once.
 
     Not-null, row and length rules share one pass per table; references and key
     uniqueness read key columns only; a single distinct at the end removes repeats.
     """
-    parts = [_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES]
+    parts = [row_violations(tables)]
     dangling = foreign_key_violations(tables)
     if dangling is not None:
         parts.append(dangling.select(*REPORT_COLUMNS))

@@ -3,8 +3,9 @@
 Parquet writes are atomic per table at best, never across tables. A snapshot
 is a folder ``<root>/v=<version>/`` holding the changed tables plus a small
 manifest table written *last*. Readers only trust versions that have a
-manifest, and the manifest names the path of every table of the version, so
-unchanged tables are referenced instead of copied. A writer that stops before
+manifest, and the manifest names the paths of every table of the version, so
+unchanged tables are referenced instead of copied, and added rows are a further
+path of their table. A writer that stops before
 the manifest leaves an invisible version; rerunning with the same version id
 writes to fresh folders. The latest version is the one published last.
 """
@@ -44,19 +45,30 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return rows.agg(F.max_by("version", "published_at")).first()[0]
 
 
-def table_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, str]:
-    """Paths of the tables of a published version (the latest by default)."""
+def version_rows(spark: SparkSession, root: str, version: str | None = None) -> list:
+    """Manifest rows of a published version (the latest by default), one for each path of a table."""
     rows = manifest_rows(spark, root)
     if rows is None:
-        return {}
+        return []
     version = version or rows.agg(F.max_by("version", "published_at")).first()[0]
-    # The manifest holds one small row per table.
-    return {r.table_name: r.path for r in rows.where(F.col("version") == version).collect()}
+    return rows.where(F.col("version") == version).orderBy("table_name", "path").collect()
+
+
+def table_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:
+    """Paths of the tables of a published version (the latest by default)."""
+    paths: dict[str, list[str]] = {}
+    for row in version_rows(spark, root, version):
+        paths.setdefault(row.table_name, []).append(row.path)
+    return paths
 
 
 def read_snapshot_table(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    paths = table_paths(spark, root, version)
-    return spark.read.parquet(paths[name])
+    return spark.read.parquet(*table_paths(spark, root, version)[name])
+
+
+def read_version(spark: SparkSession, root: str, version: str | None = None) -> dict[str, DataFrame]:
+    """All tables of one published version."""
+    return {name: spark.read.parquet(*paths) for name, paths in table_paths(spark, root, version).items()}
 
 
 def is_published(spark: SparkSession, root: str, version: str) -> bool:
@@ -110,18 +122,21 @@ def write_manifest(spark: SparkSession, root: str, version: str, rows: list[tupl
 
 def publish(spark: SparkSession, root: str, changed: dict[str, DataFrame],
             unchanged: dict[str, str] | None = None, version: str | None = None,
-            extra: dict[str, dict] | None = None, parallel: int = 4) -> tuple[str, DataFrame]:
+            extra: dict[str, dict] | None = None, parallel: int = 4,
+            appended: dict[str, DataFrame] | None = None) -> tuple[str, DataFrame]:
     """Write ``changed`` tables and then the manifest; return (version, manifest).
 
     ``unchanged`` maps table names to existing paths that the version reuses; without
-    it, all other tables of the latest version are carried forward.
+    it, all other tables of the latest version are carried forward. ``appended`` holds
+    new rows of such tables, which are all that is written of them.
     ``extra`` adds per-table values (such as next ids) to the manifest rows. With
     ``parallel`` 1 the tables are written one by one in the given order.
     """
-    version = version or new_version()
+    version, appended = version or new_version(), appended or {}
     if unchanged is None:
-        unchanged = {name: path for name, path in table_paths(spark, root).items() if name not in changed}
-    rows = write_tables(spark, root, version, changed, parallel)
-    for name, path in unchanged.items():
-        rows.append((name, path, spark.read.parquet(path).count()))
-    return version, write_manifest(spark, root, version, rows, extra)
+        kept = [(r.table_name, r.path, r.row_count) for r in version_rows(spark, root) if r.table_name not in changed]
+    else:
+        kept = [(name, path, spark.read.parquet(path).count()) for name, path in unchanged.items()]
+    rows = write_tables(spark, root, version, changed, parallel) if changed else []
+    rows += write_tables(spark, root, version, appended, parallel) if appended else []
+    return version, write_manifest(spark, root, version, rows + kept, extra)

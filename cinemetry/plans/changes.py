@@ -178,7 +178,7 @@ def publish_staged(spark: SparkSession, staged: dict[str, DataFrame], existing:
 def current_table(spark: SparkSession, folder: str, root: str, name: str) -> DataFrame:
     """A table of the latest version under ``root``, or of the folder if none holds it."""
     paths = snapshots.table_paths(spark, root)
-    return spark.read.parquet(paths[name]) if name in paths else Tables(spark, folder).get(name)
+    return spark.read.parquet(*paths[name]) if name in paths else Tables(spark, folder).get(name)
 
 
 def store_report(spark: SparkSession, root: str, report: ChangeReport) -> None:
@@ -209,7 +209,8 @@ def delete_comment(spark: SparkSession, folder: str, comment_id: int = 1, target
 def delete_movie_with_children(spark: SparkSession, folder: str, imdb_id: str | None = None,
                                target: str | None = None) -> DataFrame:
     root = target or work_dir(spark, "delete-movie")
-    tables = {n: current_table(spark, folder, root, n) for n in ("movies", "movie_genres", "comments", "ratings", "watch_history")}
+    tables = {n: current_table(spark, folder, root, n)
+              for n in ("movies", "movie_genres", "movie_cast", "comments", "ratings", "watch_history")}
     if imdb_id is None:
         imdb_id = first_movie_value(tables["movies"], "imdb_id", last=True)
     new, report = delete_movie_cascade_links(spark, tables, imdb_id, root)

@@ -227,8 +227,8 @@ def _compacted_base(spark: SparkSession, base_root: str | None) -> tuple[DataFra
     paths = snapshots.table_paths(spark, base_root)
     if not paths:
         return None, -1
-    through = spark.read.parquet(paths["covered"]).first()["through_batch"]
-    return spark.read.parquet(paths["ratings"]), through
+    through = spark.read.parquet(*paths["covered"]).first()["through_batch"]
+    return spark.read.parquet(*paths["ratings"]), through
 
 
 def compact_ratings(spark: SparkSession, log: str, base_root: str) -> int:

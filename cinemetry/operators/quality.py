@@ -161,7 +161,7 @@ def delete_blockers(tables: dict[str, DataFrame], doomed_movies: DataFrame) -> D
     return out.distinct() if out is not None else None
 
 
-def _row_failures(name: str) -> list[F.Column]:
+def row_failures(name: str) -> list[F.Column]:
     """Every per-row rule of a table as a (possibly null) failed-rule name."""
     table = TABLES[name]
     failures = [F.when(_empty(c), F.lit(f"nn_{name}_{c.name}")) for c in table.columns if c.required]
@@ -177,7 +177,7 @@ def _row_failures(name: str) -> list[F.Column]:
 
 def row_violations(tables: dict[str, DataFrame]) -> DataFrame | None:
     """Not-null, row and length rules in one pass per table."""
-    return _union([_rule_rows(name, df, _row_failures(name)) for name, df in tables.items() if name in TABLES])
+    return _union([_rule_rows(name, df, row_failures(name)) for name, df in tables.items() if name in TABLES])
 
 
 def violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,13 @@
 """Graph jobs against brute-force walks over small tables."""
 
+import datetime as dt
+import random
+
 import pytest
 
 from cinemetry.operators.graph import thread_roots
 from cinemetry.plans import social
+from tests.conftest import assert_same_rows, duck_query
 
 
 def brute_roots(rows):
@@ -86,3 +90,23 @@ def test_long_path_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "src long, dst long")
     got = {r.vertex: r.component for r in connected_components(edges).collect()}
     assert all(got[i] == 1 for i in range(1, 61)) and got[101] == 100
+
+
+def test_activity_feed_equals_brute_force(spark):
+    # Made up for the test: one user is a friend of all others, requests repeat and go both ways, times tie.
+    day = [dt.datetime(2025, 1, d) for d in range(1, 6)]
+    rng = random.Random(1)
+    friends = [(1, i, "accepted") for i in range(1, 30)] + [(i, 1, "accepted") for i in range(2, 9)] + [(2, 3, "pending"), (4, 5, "accepted")]
+    done = [(rng.randint(1, 29), rng.choice(["watched", "rated"]), rng.randint(1, 3), rng.choice(day)) for _ in range(200)]
+    got = social.activity_feed(spark.createDataFrame(friends, "user_id long, friend_id long, status string"),
+                               spark.createDataFrame(done, "friend_id long, kind string, movie_id long, happened_at timestamp_ntz"), 4)
+    pairs = {p for a, b, s in friends if s == "accepted" and a != b for p in ((a, b), (b, a))}
+    want = []
+    for user in {a for a, _ in pairs}:
+        own = sorted((x for x in done if (user, x[0]) in pairs), key=lambda x: (-x[3].timestamp(), *x[:3]))
+        want += [(user, i, *x) for i, x in enumerate(own[:4], 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_activity_feed_equals_sql(spark, small_dir):
+    assert_same_rows(social.friend_activity_feed(spark, small_dir), duck_query(small_dir, social.ACTIVITY_FEED_SQL))

@@ -3,7 +3,8 @@
 The first pass decides blocks on their own: containers that hold menus, adverts,
 notices, forms or reader comments and blocks made of links are boilerplate;
 blocks long enough with the share of stop words that running text has are
-content. The second pass gives every undecided block, mostly short ones, the
+content. On a page without any, in a language whose stop words are not known, length
+and links decide. The second pass gives every undecided block, mostly short ones, the
 label of the nearest decided block of its section.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -89,6 +91,12 @@ def _boilerplate_names(attributes: str) -> set[str]:
             for w in _WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value))} & BOILERPLATE_NAMES
 
 
+def _of_others(attributes: str) -> set[str]:
+    """Names that say that an article is a teaser, an advert or a comment; 'has-comments' says no such thing."""
+    return {m[0] for found in _NAMES.findall(attributes) for value in found for token in value.lower().split()
+            if (m := _WORDS.match(token))} & OTHERS_NAMES
+
+
 def mark_boilerplate(blocks: list[Block], has_article: bool) -> None:
     """Mark the blocks in containers without content.
 
@@ -104,8 +112,11 @@ def mark_boilerplate(blocks: list[Block], has_article: bool) -> None:
     running = [(b, len(b.text)) for b in blocks if is_running_text(b)]
     total = sum(n for _, n in running)
     elsewhere = any(not b.containers for b, _ in running)
-    layout = {c for c in possible if (c.layout or not elsewhere)
-              and 2 * sum(n for b, n in running if c in b.containers) > total}
+    held: Counter[Container] = Counter()
+    for block, n in running:
+        for container in block.containers:
+            held[container] += n
+    layout = {c for c in possible if (c.layout or not elsewhere) and 2 * held[c] > total}
     for block in blocks:
         block.boilerplate = any(c not in layout for c in block.containers)
 
@@ -118,13 +129,14 @@ def split_blocks(page: str) -> list[Block]:
     linked = articles = 0
     links = False
     holder, inside = "", 0       # the last block element opened before a link, and those open inside it
+    item: tuple[str, tuple[Container, ...]] = ("", ())     # the last paragraph or table cell with a telling name
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             _, containers, article = open_sections[-1] if open_sections else ("", (), 0)
-            blocks.append(Block(text, min(linked, len(text)), containers, article))
+            blocks.append(Block(text, min(linked, len(text)), containers + item[1], article))
         pieces.clear()
         linked = 0
 
@@ -147,7 +159,11 @@ def split_blocks(page: str) -> list[Block]:
             inside += -1 if part["end"] else 1
             if not links:
                 holder = "" if part["end"] else tag
+        if tag == item[0] or (item[0] == "p" and tag not in ("br", "hr")):
+            item = ("", ())
         if tag not in SECTIONS:
+            if tag in ITEMS and not part["end"] and (names := _boilerplate_names(part["attributes"])):
+                item = (tag, (Container(not names & OTHERS_NAMES, open_sections[-1][2] if open_sections else 0),))
             continue
         if part["end"]:
             if any(tag == name for name, *_ in open_sections):
@@ -155,7 +171,9 @@ def split_blocks(page: str) -> list[Block]:
                     pass
             continue
         _, containers, article = open_sections[-1] if open_sections else ("", (), 0)
-        if tag in MAIN_TAGS:
+        if tag in MAIN_TAGS and _of_others(part["attributes"]):
+            containers += (Container(False, article),)
+        elif tag in MAIN_TAGS:
             # An article is content whatever the layout around it is called, but not among texts of others.
             containers = tuple(c for c in containers if not c.layout)
             for container in containers:
@@ -175,19 +193,23 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def is_long_text(block: Block) -> bool:
+    return len(block.text) >= LONG_BLOCK and block.linked <= LINK_SHARE * len(block.text)
+
+
 def is_running_text(block: Block) -> bool:
     """Whether a block is long, mostly outside links and has its share of stop words."""
-    if len(block.text) < LONG_BLOCK or block.linked > LINK_SHARE * len(block.text):
+    if not is_long_text(block):
         return False
     words = _WORDS.findall(block.text.lower())
     return sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * max(len(words), 1)
 
 
-def decide(block: Block) -> bool | None:
+def decide(block: Block, known_language: bool = True) -> bool | None:
     """True for content, False for boilerplate, None if the block alone does not tell."""
     if block.boilerplate or block.linked > LINK_SHARE * len(block.text):
         return False
-    return is_running_text(block) or None
+    return (is_running_text(block) if known_language else is_long_text(block)) or None
 
 
 def main_text(page: str) -> str:
@@ -201,10 +223,13 @@ def main_text(page: str) -> str:
     """
     blocks = split_blocks(page)
     has_article = any(b.section and not b.boilerplate for b in blocks)
+    known_language = any(is_running_text(b) for b in blocks)
+    # Links tell about their neighbours only where there is running text to tell them from.
+    has_content = any(decide(b, known_language) for b in blocks)
     for section in {b.section for b in blocks}:
         own = [b for b in blocks if b.section == section and not b.boilerplate]
-        first = [decide(b) for b in own]
-        decided = [i for i, label in enumerate(first) if label or (label is False and not section)]
+        first = [decide(b, known_language) for b in own]
+        decided = [i for i, label in enumerate(first) if label or (label is False and not section and has_content)]
         default = bool(section) or not has_article
         at = 0
         for i, block in enumerate(own):

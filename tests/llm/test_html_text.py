@@ -1,11 +1,15 @@
 """Main text of hand-made pages."""
 
+import time
+
 import pytest
 
 from cinemetry.llm.html_text import extract_pages, main_text
 
 LONG = "The text of the article is long enough to be decided on its own, and it has the words that the rule looks for."
 
+RUSSIAN = "Старый дом стоял на берегу реки, и вечером в его окнах горел свет, который видели с другой стороны."
+
 # Pages and texts are made up for the test.
 PAGES = {
     "": "",
@@ -37,6 +41,13 @@ PAGES = {
     f"<article><h1>Title</h1><p><a href=x>By the author</a></p><p>{LONG}</p></article>": f"Title {LONG}",
     f"<article><p>{LONG}</p><p><b>One.</b></p><p>End.</p><p><a href=x>More</a></p></article>": f"{LONG} One. End.",
     "<nav><a href=/>Home</a></nav>": "",
+    f"<div><a href=/>Главная</a></div><div><h1>Дом</h1><p>{RUSSIAN}</p></div>": f"Дом {RUSSIAN}",
+    "<div><a href=/>Главная</a></div><p>Старый дом.</p>": "Старый дом.",
+    f"<p>{LONG}</p><p class='advertisement'>{LONG}</p><p>{LONG}</p>": f"{LONG} {LONG}",
+    f"<table><tr><td class='ad'><p>{LONG}</p></td><td>{LONG}</td></tr></table>": LONG,
+    f"<p class='cookie-notice'>{LONG}<p>{LONG}</p><p>{LONG}</p>": f"{LONG} {LONG}",
+    f"<article><p>{LONG}</p></article><article class='related'><p>{LONG}</p></article>": LONG,
+    f"<article class='post has-comments'><p>{LONG}</p></article>": LONG,
 }
 
 
@@ -52,3 +63,10 @@ def test_pages_table(spark):
     assert got.columns == ["page_id", "url", "text", "n_chars"]
     assert sorted(map(str, map(tuple, got.collect())))[:3] == ["(1, 'u', 'é😀', 2)", "(1, 'u', 'é😀', 2)", f"(2, 'v', '{('a b ' * 50_000).strip()}', 199999)"]
     assert extract_pages(pages.limit(0)).collect() == []
+
+
+def test_deeply_nested_containers():
+    start = time.process_time()
+    assert main_text("<div class=menu>x" * 4000 + f"<p>{LONG}</p>") == main_text("<div class=menu>x" * 40 + f"<p>{LONG}</p>").replace(
+        "x " * 40, "x " * 4000)
+    assert time.process_time() - start < 10

@@ -146,8 +146,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select("vec_id", "label", F.when(sound, F.col("embedding")).alias("embedding"))
     distinct = (rows.where("embedding IS NOT NULL").groupBy("label", "embedding")
-                .agg(F.min("vec_id").cast("long").alias("rep"), F.count(F.lit(1)).alias("copies"))
-                .withColumn("label", F.xxhash64("label", F.size("embedding"))).checkpoint(eager=True))
+                .agg(F.min("vec_id").cast("long").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
+                .withColumn("rep", F.monotonically_increasing_id()))
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -163,7 +163,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("rep"), batch.column("copies"), *lists],
                                                  ["label", "rep", "copies", "unit", "buckets"])
 
-    hashed = distinct.mapInArrow(hash_rows, "label long, rep long, copies long, unit array<double>, buckets array<long>")
+    kinds = distinct.select(F.xxhash64("label", F.size("embedding")).alias("label"), "rep", "copies", "embedding")
+    hashed = kinds.mapInArrow(hash_rows, "label long, rep long, copies long, unit array<double>, buckets array<long>")
     hashed = hashed.checkpoint(eager=True)
     spots = hashed.select("label", "rep", F.posexplode("buckets").alias("spot", "bucket")).select(
         "rep", F.floor(F.col("spot") / PROBES).cast("long").alias("table"), (F.col("spot") % PROBES).cast("long").alias("probe"),
@@ -179,12 +180,12 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
              .mapInArrow(compare_buckets, "rep long, links long, lowest long").checkpoint(eager=True))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("rep", "lowest").distinct(), "rep", "lowest")
-    known = (distinct.select("rep", "copies").join(links, "rep", "left")
-             .join(components.toDF("rep", "component"), "rep", "left"))
-    # Equal vectors find their row again by the vector itself.
-    named = rows.where("embedding IS NOT NULL").groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("rep"))
-    named = named.join(known, "rep").select("label", "embedding", "copies", "links", "component", "rep")
-    component = F.coalesce("component", "rep", "vec_id")
+    known = (distinct.join(links, "rep", "left").join(components.toDF("rep", "component"), "rep", "left")
+             .withColumn("component", F.coalesce("component", "rep")).checkpoint(eager=True))
+    smallest = known.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Equal vectors find their row again by the vector itself, so repeated ids do no harm.
+    named = known.join(smallest, "component").select("label", "embedding", "copies", "links", "component_id")
+    component = F.coalesce("component_id", "vec_id")
     return rows.join(named, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

@@ -50,3 +50,10 @@ def test_odd_rows(spark):
     assert got[3] == (2, 3, True) and got[5] == (2, 3, False) and got[12] == (2, 3, False)
     assert all(got[i] == (0, i, True) for i in (4, 6, 7, 8, 9, 10, 11, 13, 14))
     assert vector_copies.link_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_id_on_different_vectors(spark):
+    # Made up for the test.
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 1.0], 0)]
+    got = vector_copies.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False)]

@@ -3,18 +3,23 @@ import pytest
 from cinemetry.plans import overview
 from tests.conftest import assert_same_rows, duck_query
 
-CASES = [
-    (overview.agg_movie_genre_list, overview.MOVIE_GENRE_LIST_SQL),
-    (overview.agg_movie_avg_score, overview.MOVIE_AVG_SCORE_SQL),
-    (overview.agg_movie_comment_counts, overview.MOVIE_COMMENT_COUNTS_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=lambda c: getattr(c, "__name__", "sql"))
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_sql(spark, request, which, job, sql):
+def test_scores_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
-    assert_same_rows(job(spark, folder), duck_query(folder, sql))
+    assert_same_rows(overview.agg_movie_avg_score(spark, folder), duck_query(folder, overview.MOVIE_AVG_SCORE_SQL))
+
+
+def test_genre_lists_and_comment_counts(spark):
+    # Made up for the test: a repeated link, an unknown genre, a reply and a redelivered comment.
+    movies = spark.createDataFrame([(1,), (2,), (3,)], "movie_id long")
+    genres = spark.createDataFrame([(1, "Western"), (2, "Action"), (3, "action")], "genre_id long, name string")
+    links = spark.createDataFrame([(1, 3), (1, 1), (1, 1), (1, 2), (2, 99), (7, 1)], "movie_id long, genre_id long")
+    got = {r.movie_id: r.genres for r in overview.movie_genre_list(movies, genres, links).collect()}
+    assert got == {1: "Action, Western, Western, action", 2: None, 3: None}
+    comments = spark.createDataFrame([(10, 1, None), (11, 1, 10), (11, 1, 10), (12, 3, None), (13, 7, None)],
+                                     "comment_id long, movie_id long, parent_comment_id long")
+    got = {r.movie_id: r.comment_count for r in overview.movie_comment_counts(movies, comments).collect()}
+    assert got == {1: 3, 2: 0, 3: 1}
 
 
 def test_hand_made_overview(spark):

@@ -60,7 +60,7 @@ def test_overview_and_watch_counts_of_hand_made_rows(spark, tmp_path):
     table("users", [(1,), (2,)], "user_id long")
     table("watch_history", [(1, 1, 7), (2, 1, 7), (2, 1, 7)], "watch_id long, user_id long, movie_id long")
     got = {r.user_id: r.watch_count for r in catalogue.agg_user_watch_counts(spark, str(tmp_path)).collect()}
-    assert set(got) == {1, 2} and got[2] == 0 and got[1] in (2, 3)
+    assert set(got) == {1, 2} and got[2] == 0 and got[1] == 3
 
 
 def test_long_path_in_shuffled_order(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.operators.changes import latest_per_key
+from cinemetry.functions.numbers import round_half_up_ratio
 from cinemetry.sources import Tables
 
 
@@ -150,6 +151,26 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
                           ["rated_at", "score"], ["score", "rated_at"])
 
 
+def people_pages(people: DataFrame, movie_cast: DataFrame, movies: DataFrame, watch_history: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(person_id, full_name, roles, movie_count, watch_count, avg_score) of every person.
+
+    Viewings and ratings are summed per movie before they meet the credits, so a busy
+    movie is one row however many people worked on it.
+    """
+    credits = movie_cast.join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
+    roles = credits.groupBy("person_id").agg(F.array_join(F.sort_array(F.collect_set("cast_role")), ", ").alias("roles"))
+    views = (watch_history.select("watch_id", "movie_id").dropDuplicates(["watch_id"])
+             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("views")))
+    scores = ratings.groupBy("movie_id").agg(F.sum("score").alias("total"), F.count("score").alias("n"))
+    sums = (credits.select("person_id", "movie_id").distinct().join(views, "movie_id", "left").join(scores, "movie_id", "left")
+            .groupBy("person_id").agg(F.count(F.lit(1)).alias("movies"), F.sum("views").alias("views"),
+                                      F.sum("total").alias("total"), F.sum("n").alias("n")))
+    return people.select("person_id", "full_name").join(roles, "person_id", "left").join(sums, "person_id", "left").select(
+        "person_id", "full_name", F.when(F.col("roles") != "", F.col("roles")).alias("roles"),
+        F.coalesce("movies", F.lit(0)).alias("movie_count"), F.coalesce("views", F.lit(0)).alias("watch_count"),
+        round_half_up_ratio(F.col("total"), F.col("n")).alias("avg_score"))
+
+
 # Jobs over a folder of tables.
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +214,11 @@ def dedup_ratings_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_ratings(Tables(spark, folder).ratings)
 
 
+def person_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return people_pages(t.people, t.movie_cast, t.movies, t.watch_history, t.ratings)
+
+
 # SQL statements of the same results, used to cross-check the jobs.
 
 _VIEWINGS = "(SELECT DISTINCT * FROM watch_history)"

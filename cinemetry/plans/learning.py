@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.draws import uniform
 from cinemetry.operators.ids import number_rows
-from cinemetry.plans.engagement import favourite_genres, latest_ratings
+from cinemetry.plans.engagement import distinct_viewings, favourite_genres, latest_ratings
+from cinemetry.session import shared_dir, work_dir
 from cinemetry.sources import Tables
 
 HOLDOUT_SHARE = 0.2
@@ -20,6 +21,8 @@ HOLDOUT_SHARE = 0.2
 MOVIE_SHRINK = 25.0
 USER_SHRINK = 25.0
 TOP_K = 10
+# Ranks of each genre that are sent to every task: at most this many rows a genre.
+COMMON_RANKS = 1000
 
 
 def split_holdout(ratings: DataFrame, seed: int, share: float = HOLDOUT_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -59,64 +62,106 @@ def held_out_predictions(ratings: DataFrame, seed: int = 42) -> DataFrame:
     return predict(test, mu, movie, user)
 
 
-def movie_quality(ratings: DataFrame, shrink: float = MOVIE_SHRINK) -> DataFrame:
-    """(movie_id, quality): the mean score shrunk towards the global mean."""
-    mu = ratings.agg(F.avg("score")).first()[0] or 0.0
-    return ratings.groupBy("movie_id").agg(
-        ((F.sum("score") + shrink * mu) / (F.count(F.lit(1)) + shrink)).alias("quality"))
+def movie_appeal(movies: DataFrame, ratings: DataFrame, watch_history: DataFrame, shrink: float = MOVIE_SHRINK) -> DataFrame:
+    """(movie_id, appeal): viewings plus one, times the mean score shrunk towards the global mean."""
+    mu = ratings.agg(F.avg("score")).first()[0] or 1.0
+    scores = ratings.groupBy("movie_id").agg(F.sum("score").alias("total"), F.count("score").alias("n"))
+    views = distinct_viewings(watch_history.select("watch_id", "movie_id")).groupBy("movie_id").agg(F.count(F.lit(1)).alias("views"))
+    return (movies.select("movie_id").distinct().join(scores, "movie_id", "left").join(views, "movie_id", "left")
+            .fillna(0, ["total", "n", "views"])
+            .select("movie_id", ((F.col("views") + 1) * (F.col("total") + shrink * mu) / (F.col("n") + shrink)).alias("appeal")))
 
 
 def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame,
                 watch_history: DataFrame, users: DataFrame, k: int = TOP_K) -> DataFrame:
-    """(user_id, rank, movie_id, quality): the k best-rated movies of each user's
-    favourite genre (all movies when the user has none) that the user has not
-    watched or rated. If the genre has fewer, the best of all movies follow.
-
-    Each genre's movies are ranked once. A user needs at most k plus the number
-    of that genre's movies already seen, so exactly those ranks are generated per
-    user and joined on (genre, rank): the work grows with the users' own
-    activity, never with users times movies.
+    """(user_id, rank, movie_id, appeal): k movies that the user has neither watched nor
+    rated, taken in turn from the most appealing of all movies and of the user's
+    favourite genre.
+
+    Each pool (all movies, and every genre) is ranked once. A user needs at most k
+    plus the number of the pool's movies already seen, so exactly those ranks are
+    generated per user and joined on (genre, rank): the work grows with the users'
+    own activity, never with users times movies.
     """
     latest = latest_ratings(ratings)
-    quality = movie_quality(latest)
-    known = movies.select("movie_id").distinct()
-    rated = known.join(quality, "movie_id", "left").fillna(0.0, ["quality"])
-    links = (movie_genres.select("movie_id", "genre_id").distinct()
-             .join(genres.select("genre_id"), "genre_id").join(known, "movie_id"))
-    catalogue = rated.select(F.lit(0).cast("long").alias("genre_id"), "movie_id", "quality")
-    pools = (links.join(rated, "movie_id").select("genre_id", "movie_id", "quality")
-             .unionByName(catalogue))
+    appeal = movie_appeal(movies, latest, watch_history)
+    everything = F.lit(0).cast("long").alias("genre_id")
+    links = movie_genres.select("movie_id", "genre_id").distinct().join(genres.select("genre_id").distinct(), "genre_id")
+    pools = (links.join(appeal, "movie_id").select("genre_id", "movie_id", "appeal")
+             .unionByName(appeal.select(everything, "movie_id", "appeal")))
     # Ranks within each pool come from one distributed numbering minus the pool's
     # first number, so no pool (the whole catalogue among them) is sorted in one task.
-    numbered = number_rows(pools, [F.asc("genre_id"), F.desc("quality"), F.asc("movie_id")], "_pos")
+    numbered = number_rows(pools, [F.asc("genre_id"), F.desc("appeal"), F.asc("movie_id")], "_pos")
     starts = numbered.groupBy("genre_id").agg(F.min("_pos").alias("_start"))
     ranked = (numbered.join(F.broadcast(starts), "genre_id")
-              .select("genre_id", "movie_id", "quality", (F.col("_pos") - F.col("_start") + 1).alias("rank")))
+              .select("genre_id", "movie_id", "appeal", (F.col("_pos") - F.col("_start") + 1).alias("rank")))
+
+    people = users.select("user_id").distinct()
     favourite = favourite_genres(genres, movie_genres, watch_history).select("user_id", "genre_id")
-    wanted = (users.select("user_id").distinct().join(favourite, "user_id", "left")
-              .fillna(0, ["genre_id"]))
+    wanted = people.select("user_id", everything).unionByName(favourite.join(people, "user_id", "left_semi"))
     seen = (watch_history.select("user_id", "movie_id").unionByName(latest.select("user_id", "movie_id"))
             .distinct())
-    pool_of = pools.select("genre_id", "movie_id")
-    seen_in_pool = (seen.join(wanted, "user_id").join(pool_of, ["genre_id", "movie_id"])
-                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen")))
-    first = wanted.join(seen_in_pool, "user_id", "left").fillna(0, ["n_seen"]).withColumn("turn", F.lit(0))
-    sizes = pools.groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_pool"))
-    short = (first.where("genre_id <> 0").join(sizes, "genre_id", "left").fillna(0, ["n_pool"])
-             .where(F.col("n_pool") - F.col("n_seen") < k).select("user_id"))
-    # The second choice may repeat up to k movies of the first.
-    second = (short.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
-              .select("user_id", F.lit(0).cast("long").alias("genre_id"),
-                      (F.coalesce("n", F.lit(0)) + k).alias("n_seen"), F.lit(1).alias("turn")))
-    needs = first.unionByName(second).select(
-        "user_id", "genre_id", "turn", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("rank"))
-    candidates = (needs.join(ranked, ["genre_id", "rank"])
-                  .join(seen, ["user_id", "movie_id"], "left_anti")
-                  .groupBy("user_id", "movie_id", "quality").agg(F.min(F.struct("turn", "rank")).alias("place")))
-    top = candidates.withColumn("pick", F.row_number().over(
-        Window.partitionBy("user_id").orderBy("place")))
-    return top.where(F.col("pick") <= k).select("user_id", F.col("pick").cast("int").alias("rank"),
-                                                "movie_id", "quality")
+    n_seen = (seen.join(wanted, "user_id").join(numbered.select("genre_id", "movie_id"), ["genre_id", "movie_id"])
+              .groupBy("user_id", "genre_id").agg(F.count(F.lit(1)).alias("n_seen")))
+    needs = (wanted.join(n_seen, ["user_id", "genre_id"], "left").fillna(0, ["n_seen"])
+             .select("user_id", "genre_id", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("rank")))
+    # Everyone asks for the first ranks, so these few rows go to every task. Only users
+    # who have seen very much ask for later ones, which are spread over many keys.
+    first = F.col("rank") <= COMMON_RANKS
+    candidates = (needs.where(first).join(F.broadcast(ranked.where(first)), ["genre_id", "rank"])
+                  .unionByName(needs.where(~first).join(ranked.where(~first), ["genre_id", "rank"]))
+                  .join(seen, ["user_id", "movie_id"], "left_anti"))
+    in_pool = Window.partitionBy("user_id", "genre_id").orderBy("rank")
+    best = (candidates.withColumn("place", F.row_number().over(in_pool)).where(F.col("place") <= k)
+            .groupBy("user_id", "movie_id", "appeal").agg(F.min(F.struct("place", "genre_id")).alias("turn")))
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("turn")))
+            .where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "appeal"))
+
+
+def last_discoveries(viewings: DataFrame) -> DataFrame:
+    """(user_id, movie_id): the movie that each user with two movies or more was last to watch for the first time."""
+    firsts = viewings.groupBy("user_id", "movie_id").agg(F.min(F.struct("watched_at", "watch_id")).alias("first"))
+    return (firsts.groupBy("user_id").agg(F.max_by("movie_id", "first").alias("movie_id"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("user_id", "movie_id"))
+
+
+def unseen_ranks(movies: DataFrame, viewings: DataFrame, held_out: DataFrame) -> DataFrame:
+    """(user_id, popular_rank): the place of each held-out movie among the most watched movies that the user has not seen.
+
+    All movies are ranked once; a user's place is that rank less the number of
+    movies above it that the user has watched.
+    """
+    pairs = viewings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = pairs.groupBy("movie_id").agg(F.sum("n").alias("total"))
+    ranked = number_rows(movies.select("movie_id").distinct().join(totals, "movie_id", "left").fillna(0, ["total"]),
+                         [F.desc("total"), F.asc("movie_id")], "place").select("movie_id", "place")
+    own = held_out.join(ranked, "movie_id").select("user_id", F.col("place").alias("own_place"))
+    above = (pairs.join(ranked, "movie_id").join(own, "user_id").where(F.col("place") < F.col("own_place"))
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_above")))
+    return own.join(above, "user_id", "left").select(
+        "user_id", (F.col("own_place") - F.coalesce("n_above", F.lit(0))).alias("popular_rank"))
+
+
+def held_out_hits(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame,
+                  watch_history: DataFrame, users: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(user_id, movie_id, hit_rank, popular_rank): where the movie that each user discovered last
+    stands among suggestions made without it, null if absent, and among the most watched unseen movies."""
+    shared_dir(movies.sparkSession)
+    viewings = (distinct_viewings(watch_history.where("watched_at IS NOT NULL").select("watch_id", "user_id", "movie_id", "watched_at"))
+                .join(users.select("user_id"), "user_id", "left_semi").join(movies.select("movie_id"), "movie_id", "left_semi"))
+    held_out = last_discoveries(viewings).checkpoint(eager=True)
+    pair = ["user_id", "movie_id"]
+    suggested = suggestions(movies, genres, movie_genres, ratings.join(held_out, pair, "left_anti"),
+                            watch_history.join(held_out, pair, "left_anti"), users, k)
+    return (held_out.join(suggested.select(*pair, F.col("rank").alias("hit_rank")), pair, "left")
+            .join(unseen_ranks(movies, viewings.join(held_out, pair, "left_anti"), held_out), "user_id")
+            .select("user_id", "movie_id", "hit_rank", "popular_rank"))
+
+
+def hit_rates(hits: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(users, hit_rate, popular_hit_rate): shares of users whose held-out movie was suggested, or is among the k most watched unseen ones."""
+    return hits.agg(F.count(F.lit(1)).alias("users"), F.avg(F.col("hit_rank").isNotNull().cast("int")).alias("hit_rate"),
+                    F.avg((F.col("popular_rank") <= k).cast("int")).alias("popular_hit_rate"))
 
 
 # Jobs over a folder of tables.
@@ -128,3 +173,13 @@ def predict_ratings(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return suggestions(t.movies, t.genres, t.movie_genres, t.ratings, t.watch_history, t.users)
+
+
+def recommend_movies_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Judge the suggestions on each user's last discovery; the hit rates lie under ``<target>/rates``."""
+    t = Tables(spark, folder)
+    root = (target or work_dir(spark, "suggestion-quality")).rstrip("/")
+    held_out_hits(t.movies, t.genres, t.movie_genres, t.ratings, t.watch_history, t.users).write.parquet(f"{root}/hits")
+    hits = spark.read.parquet(f"{root}/hits")
+    hit_rates(hits).coalesce(1).write.parquet(f"{root}/rates")
+    return hits

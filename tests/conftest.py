@@ -14,7 +14,7 @@ from cinemetry.session import build_session
 
 TABLE_NAMES = ("title_basics", "title_ratings", "title_principals", "name_basics", "genres",
                "movies", "movie_genres", "users", "friendships", "comments", "ratings",
-               "watch_history")
+               "watch_history", "people", "movie_cast")
 
 
 @pytest.fixture(scope="session")

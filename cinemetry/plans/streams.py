@@ -34,8 +34,8 @@ def stream_comment_ingest(spark: SparkSession, folder: str, target: str | None =
     return jobs.ingested_comments(spark, f"{base}/comments")
 
 
-def stream_ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_dir(spark, "stream-ratings")
+def stream_ratings_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    base = target or work_dir(spark, "stream-ratings")
     jobs.run_ratings_upsert(spark, jobs.table_glob(folder, "ratings"), f"{base}/checkpoint", f"{base}/log")
     jobs.compact_ratings(spark, f"{base}/log", f"{base}/table")
     return jobs.merged_ratings(spark, f"{base}/log", f"{base}/table")

@@ -130,3 +130,16 @@ def test_compacted_ratings_equal_the_full_merge(spark, sf_dir):
     jobs.compact_ratings(spark, f"{base}/log", f"{base}/base")
     assert_same_rows(jobs.merged_ratings(spark, f"{base}/log", f"{base}/base"),
                      duck_query(sf_dir, streams.LATEST_RATINGS_SQL))
+
+
+def test_ratings_job_goes_on_where_it_stopped(spark, tmp_path):
+    # Made up for the test: a second delivery rates one movie again and adds another.
+    folder, target = tmp_path / "tables", str(tmp_path / "job")
+    folder.mkdir()
+    for number, rows in enumerate([[(1, 1, 5, 1), (2, 1, 7, 1)], [(1, 1, 9, 2), (1, 2, 3, 2)]]):
+        part = (spark.createDataFrame(rows, "user_id long, movie_id long, score int, day int").coalesce(1)
+                .selectExpr("user_id", "movie_id", "score", "timestamp_ntz'2026-01-01' + make_dt_interval(day) AS rated_at"))
+        part.write.mode("append").parquet(str(folder / "ratings.parquet"))
+        got = streams.stream_ratings_upsert(spark, str(folder), target=target)
+        assert sorted((r.user_id, r.movie_id, r.score) for r in got.collect()) == (
+            [(1, 1, 5), (2, 1, 7)] if number == 0 else [(1, 1, 9), (1, 2, 3), (2, 1, 7)])

@@ -96,6 +96,18 @@ def insert_violations(batch: dict[str, DataFrame], existing: dict[str, DataFrame
     return reduce(lambda a, b: a.unionByName(b), frames).distinct() if frames else None
 
 
+def free_id(tables: dict[str, DataFrame], name: str) -> int:
+    """The first id above all that a table holds and all that other tables refer to.
+
+    References to rows that are gone, or that never came, may lie above the table's own
+    ids. A new row that took such an id would get their links and activity.
+    """
+    key = TABLES[name].primary_key[0]
+    used = [(name, key)] + [(fk.table, fk.column) for fk in FOREIGN_KEYS if fk.parent == name and fk.table in tables]
+    tops = [tables[table].agg(F.max(column).alias("top")) for table, column in used]
+    return int(reduce(DataFrame.unionByName, tops).agg(F.coalesce(F.max("top"), F.lit(0)) + 1).first()[0])
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values (an aggregate, so
     partial aggregation combines rows before the shuffle)."""

@@ -56,3 +56,12 @@ def test_close_to_the_best_overlaps(spark, request, which):
         best += sum(exact[:10])
         found += sum(exact_overlap(audiences[movie], audiences[m]) for m in got[got.movie_id == movie].similar_id)
     assert found >= 0.85 * best
+
+
+def test_one_row_for_each_movie_and_order_however_orders_are_cut(spark, monkeypatch):
+    views = spark.range(4000).selectExpr("id % 150 AS movie_id", "hash(id) % 90 AS user_id")
+    near = similar.nearest_neighbours(similar.audience_signatures(views))
+    assert near.count() == 150 * similar.ORDERS and near.where("size(near) > 10").count() == 0
+    whole = sorted(map(tuple, similar.similar_audiences(views).collect()))
+    monkeypatch.setattr(similar, "RUN", 7)
+    assert sorted(map(tuple, similar.similar_audiences(views).collect())) == whole

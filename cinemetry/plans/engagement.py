@@ -53,22 +53,26 @@ def activity_summary(users: DataFrame, watch_history: DataFrame, ratings: DataFr
                     F.coalesce("comment_count", F.lit(0)).alias("comment_count")))
 
 
-def user_genre_viewings(watch_history: DataFrame, movie_genres: DataFrame) -> DataFrame:
+def watched_movies(watch_history: DataFrame) -> DataFrame:
+    """(movie_id, user_id, n): distinct viewings of each movie by each user."""
+    return (distinct_viewings(watch_history.select("watch_id", "movie_id", "user_id"))
+            .groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def user_genre_viewings(watched: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """(genre_id, user_id, watch_count): distinct viewings of each user in each genre.
 
-    Viewings are first reduced to (movie, user) counts, so the join with the
-    genre links carries one row per pair instead of one per viewing.
+    Viewings come as (movie, user) counts, so the join with the genre links
+    carries one row per pair instead of one per viewing.
     """
-    pairs = (distinct_viewings(watch_history.select("watch_id", "movie_id", "user_id"))
-             .groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
     links = movie_genres.select("movie_id", "genre_id").distinct()
-    return (pairs.join(links, "movie_id")
+    return (watched.join(links, "movie_id")
             .groupBy("genre_id", "user_id").agg(F.sum("n").alias("watch_count")))
 
 
 def genre_counts(genres: DataFrame, movie_genres: DataFrame, watch_history: DataFrame) -> DataFrame:
     """Per genre: viewings and distinct viewers; zeros for unwatched genres."""
-    per_genre = (user_genre_viewings(watch_history, movie_genres)
+    per_genre = (user_genre_viewings(watched_movies(watch_history), movie_genres)
                  .groupBy("genre_id")
                  .agg(F.sum("watch_count").alias("watch_count"),
                       F.count(F.lit(1)).alias("viewer_count")))
@@ -78,9 +82,9 @@ def genre_counts(genres: DataFrame, movie_genres: DataFrame, watch_history: Data
                     F.coalesce("viewer_count", F.lit(0)).alias("viewer_count")))
 
 
-def favourite_genres(genres: DataFrame, movie_genres: DataFrame, watch_history: DataFrame) -> DataFrame:
+def favourite_genres(genres: DataFrame, movie_genres: DataFrame, watched: DataFrame) -> DataFrame:
     """Each viewer's most-watched known genre, ties by genre name (code-point order)."""
-    named = user_genre_viewings(watch_history, movie_genres).join(
+    named = user_genre_viewings(watched, movie_genres).join(
         genres.select("genre_id", "name"), "genre_id")
     best = named.groupBy("user_id").agg(
         F.min_by(F.struct("genre_id", "name", "watch_count"),
@@ -185,7 +189,7 @@ def genre_watch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def favourite_genre_per_user(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return favourite_genres(t.genres, t.movie_genres, t.watch_history)
+    return favourite_genres(t.genres, t.movie_genres, watched_movies(t.watch_history))
 
 
 def monthly_watch_counts(spark: SparkSession, folder: str) -> DataFrame:

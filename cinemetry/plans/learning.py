@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.draws import uniform
 from cinemetry.operators.ids import number_rows
-from cinemetry.plans.engagement import distinct_viewings, favourite_genres, latest_ratings
+from cinemetry.plans.engagement import distinct_viewings, favourite_genres, latest_ratings, watched_movies
 from cinemetry.session import shared_dir, work_dir
 from cinemetry.sources import Tables
 
@@ -62,21 +62,21 @@ def held_out_predictions(ratings: DataFrame, seed: int = 42) -> DataFrame:
     return predict(test, mu, movie, user)
 
 
-def movie_appeal(movies: DataFrame, ratings: DataFrame, watch_history: DataFrame, shrink: float = MOVIE_SHRINK) -> DataFrame:
+def movie_appeal(movies: DataFrame, ratings: DataFrame, watched: DataFrame, shrink: float = MOVIE_SHRINK) -> DataFrame:
     """(movie_id, appeal): viewings plus one, times the mean score shrunk towards the global mean."""
     mu = ratings.agg(F.avg("score")).first()[0] or 1.0
     scores = ratings.groupBy("movie_id").agg(F.sum("score").alias("total"), F.count("score").alias("n"))
-    views = distinct_viewings(watch_history.select("watch_id", "movie_id")).groupBy("movie_id").agg(F.count(F.lit(1)).alias("views"))
+    views = watched.groupBy("movie_id").agg(F.sum("n").alias("views"))
     return (movies.select("movie_id").distinct().join(scores, "movie_id", "left").join(views, "movie_id", "left")
             .fillna(0, ["total", "n", "views"])
             .select("movie_id", ((F.col("views") + 1) * (F.col("total") + shrink * mu) / (F.col("n") + shrink)).alias("appeal")))
 
 
 def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame,
-                watch_history: DataFrame, users: DataFrame, k: int = TOP_K) -> DataFrame:
+                watched: DataFrame, users: DataFrame, k: int = TOP_K) -> DataFrame:
     """(user_id, rank, movie_id, appeal): k movies that the user has neither watched nor
     rated, taken in turn from the most appealing of all movies and of the user's
-    favourite genre.
+    favourite genre. ``watched`` holds the viewings of each movie by each user as counts ``n``.
 
     Each pool (all movies, and every genre) is ranked once. A user needs at most k
     plus the number of the pool's movies already seen, so exactly those ranks are
@@ -84,7 +84,7 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
     own activity, never with users times movies.
     """
     latest = latest_ratings(ratings)
-    appeal = movie_appeal(movies, latest, watch_history)
+    appeal = movie_appeal(movies, latest, watched)
     everything = F.lit(0).cast("long").alias("genre_id")
     links = movie_genres.select("movie_id", "genre_id").distinct().join(genres.select("genre_id").distinct(), "genre_id")
     pools = (links.join(appeal, "movie_id").select("genre_id", "movie_id", "appeal")
@@ -97,9 +97,9 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
               .select("genre_id", "movie_id", "appeal", (F.col("_pos") - F.col("_start") + 1).alias("rank")))
 
     people = users.select("user_id").distinct()
-    favourite = favourite_genres(genres, movie_genres, watch_history).select("user_id", "genre_id")
+    favourite = favourite_genres(genres, movie_genres, watched).select("user_id", "genre_id")
     wanted = people.select("user_id", everything).unionByName(favourite.join(people, "user_id", "left_semi"))
-    seen = (watch_history.select("user_id", "movie_id").unionByName(latest.select("user_id", "movie_id"))
+    seen = (watched.select("user_id", "movie_id").unionByName(latest.select("user_id", "movie_id"))
             .distinct())
     n_seen = (seen.join(wanted, "user_id").join(numbered.select("genre_id", "movie_id"), ["genre_id", "movie_id"])
               .groupBy("user_id", "genre_id").agg(F.count(F.lit(1)).alias("n_seen")))
@@ -118,25 +118,23 @@ def suggestions(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame, r
             .where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "appeal"))
 
 
-def last_discoveries(viewings: DataFrame) -> DataFrame:
-    """(user_id, movie_id): the movie that each user with two movies or more was last to watch for the first time."""
-    firsts = viewings.groupBy("user_id", "movie_id").agg(F.min(F.struct("watched_at", "watch_id")).alias("first"))
-    return (firsts.groupBy("user_id").agg(F.max_by("movie_id", "first").alias("movie_id"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("user_id", "movie_id"))
+def last_discoveries(watched: DataFrame) -> DataFrame:
+    """(user_id, movie_id): the movie that each user with two movies or more was last to watch for the ``first`` time."""
+    return (watched.groupBy("user_id").agg(F.max_by("movie_id", "first").alias("movie_id"), F.count(F.lit(1)).alias("movies"))
+            .where("movies > 1").select("user_id", "movie_id"))
 
 
-def unseen_ranks(movies: DataFrame, viewings: DataFrame, held_out: DataFrame) -> DataFrame:
+def unseen_ranks(movies: DataFrame, watched: DataFrame, held_out: DataFrame) -> DataFrame:
     """(user_id, popular_rank): the place of each held-out movie among the most watched movies that the user has not seen.
 
     All movies are ranked once; a user's place is that rank less the number of
     movies above it that the user has watched.
     """
-    pairs = viewings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = pairs.groupBy("movie_id").agg(F.sum("n").alias("total"))
+    totals = watched.groupBy("movie_id").agg(F.sum("n").alias("total"))
     ranked = number_rows(movies.select("movie_id").distinct().join(totals, "movie_id", "left").fillna(0, ["total"]),
                          [F.desc("total"), F.asc("movie_id")], "place").select("movie_id", "place")
     own = held_out.join(ranked, "movie_id").select("user_id", F.col("place").alias("own_place"))
-    above = (pairs.join(ranked, "movie_id").join(own, "user_id").where(F.col("place") < F.col("own_place"))
+    above = (watched.join(ranked, "movie_id").join(own, "user_id").where(F.col("place") < F.col("own_place"))
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_above")))
     return own.join(above, "user_id", "left").select(
         "user_id", (F.col("own_place") - F.coalesce("n_above", F.lit(0))).alias("popular_rank"))
@@ -147,14 +145,25 @@ def held_out_hits(movies: DataFrame, genres: DataFrame, movie_genres: DataFrame,
     """(user_id, movie_id, hit_rank, popular_rank): where the movie that each user discovered last
     stands among suggestions made without it, null if absent, and among the most watched unseen movies."""
     shared_dir(movies.sparkSession)
-    viewings = (distinct_viewings(watch_history.where("watched_at IS NOT NULL").select("watch_id", "user_id", "movie_id", "watched_at"))
-                .join(users.select("user_id"), "user_id", "left_semi").join(movies.select("movie_id"), "movie_id", "left_semi"))
-    held_out = last_discoveries(viewings).checkpoint(eager=True)
     pair = ["user_id", "movie_id"]
-    suggested = suggestions(movies, genres, movie_genres, ratings.join(held_out, pair, "left_anti"),
-                            watch_history.join(held_out, pair, "left_anti"), users, k)
+    # Every later step needs only these counts, so repeated viewings are removed once. Plain
+    # minima of single columns stay in hash tables, where a minimum of structs would need sorting.
+    moments = (distinct_viewings(watch_history.select("watch_id", *pair, "watched_at")).repartition(*pair)
+               .groupBy(*pair, "watched_at").agg(F.count(F.lit(1)).alias("n"), F.min("watch_id").alias("watch_id")))
+    watched = (moments.groupBy(*pair)
+               .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("watched_at").isNotNull(), F.col("n"))).alias("timed"),
+                    F.min("watched_at").alias("first_at"), F.min_by("watch_id", "watched_at").alias("first_id"))
+               .checkpoint(eager=True))
+
+    def known(rows: DataFrame) -> DataFrame:
+        return (rows.where("timed > 0").join(users.select("user_id"), "user_id", "left_semi")
+                .join(movies.select("movie_id"), "movie_id", "left_semi"))
+
+    held_out = last_discoveries(known(watched).withColumn("first", F.struct("first_at", "first_id"))).checkpoint(eager=True)
+    rest = watched.drop("first_at", "first_id").join(held_out, pair, "left_anti").checkpoint(eager=True)
+    suggested = suggestions(movies, genres, movie_genres, ratings.join(held_out, pair, "left_anti"), rest, users, k)
     return (held_out.join(suggested.select(*pair, F.col("rank").alias("hit_rank")), pair, "left")
-            .join(unseen_ranks(movies, viewings.join(held_out, pair, "left_anti"), held_out), "user_id")
+            .join(unseen_ranks(movies, known(rest).select(*pair, F.col("timed").alias("n")), held_out), "user_id")
             .select("user_id", "movie_id", "hit_rank", "popular_rank"))
 
 
@@ -172,7 +181,9 @@ def predict_ratings(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
 
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return suggestions(t.movies, t.genres, t.movie_genres, t.ratings, t.watch_history, t.users)
+    shared_dir(spark)
+    watched = watched_movies(t.watch_history).checkpoint(eager=True)
+    return suggestions(t.movies, t.genres, t.movie_genres, t.ratings, watched, t.users)
 
 
 def recommend_movies_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import zip_longest
 
 import pytest
 
-from cinemetry.plans import learning
+from cinemetry.plans import engagement, learning
 from tests.conftest import duck_query
 
 LATEST = """
@@ -93,3 +93,15 @@ def test_last_discoveries_and_their_ranks(spark, small_dir, tmp_path):
 def test_suggestions_find_what_most_people_watch(spark, sf_dir):
     hits = learning.recommend_movies_quality(spark, sf_dir).toPandas()
     assert hits.hit_rank.notna().sum() >= 0.5 * (hits.popular_rank <= 10).sum() > 0
+
+
+def test_repeated_viewings_are_removed_once(spark, small_dir, monkeypatch):
+    calls, plain = [], engagement.distinct_viewings
+    for module in (engagement, learning):
+        monkeypatch.setattr(module, "distinct_viewings", lambda rows: calls.append(1) or plain(rows))
+    # Made up for the test: both movies were first watched in the same second, so the later viewing decides.
+    views = spark.sql("SELECT * FROM VALUES (3L, 1L, 1L), (5L, 1L, 2L), (5L, 1L, 2L), (9L, 1L, 1L) AS v(watch_id, user_id, movie_id)")
+    views = views.selectExpr("*", "TIMESTAMP_NTZ'2026-01-01 00:00:00' AS watched_at")
+    t = learning.Tables(spark, small_dir)
+    hits = learning.held_out_hits(t.movies, t.genres, t.movie_genres, t.ratings, views, t.users).collect()
+    assert [(r.user_id, r.movie_id) for r in hits] == [(1, 2)] and len(calls) == 1

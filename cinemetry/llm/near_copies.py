@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.llm.shingles import grouped, shingle_sets, similar
 from cinemetry.llm.tables import read_corpus
-from cinemetry.operators.graph import connected_components
+from cinemetry.operators.graph import compact, connected_components
 from cinemetry.session import shared_dir
 
 PERCENT = 75
@@ -190,14 +190,15 @@ def meetings(members: DataFrame, places: DataFrame, linked: DataFrame) -> DataFr
     cell. Frequent ones are cut into blocks with a cell for each pair of blocks; sets
     of their largest component form blocks of their own, which do not meet each other.
     """
-    labelled = members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
-        "set_id", "n_shingles", "sketch", "group_id", F.coalesce("component", "set_id").alias("component"))
+    labelled = compact(members.join(linked.toDF("set_id", "component"), "set_id", "left").select(
+        "set_id", "n_shingles", "sketch", "group_id", F.coalesce("component", "set_id").alias("component")))
     weights = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
-    held = labelled.groupBy("group_id", "component").agg(F.count(F.lit(1)).alias("n")).join(weights, "component")
-    mixed = (places.select("shingle", "group_id").join(held, "group_id").groupBy("shingle")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"),
-                  F.max(F.struct("weight", "component"))["component"].alias("main"))
-             .where("low < high").select("shingle", "main", F.ceil(F.col("n") / SETS_AT_ONCE).cast("int").alias("blocks")))
+    held = compact(labelled.groupBy("group_id", "component").agg(F.count(F.lit(1)).alias("n")).join(weights, "component"))
+    mixed = compact(places.select("shingle", "group_id").join(held, "group_id").groupBy("shingle")
+                    .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"),
+                         F.max(F.struct("weight", "component"))["component"].alias("main"))
+                    .where("low < high")
+                    .select("shingle", "main", F.ceil(F.col("n") / SETS_AT_ONCE).cast("int").alias("blocks")))
     found = (places.select("shingle", "group_id", "left").join(mixed, "shingle").join(labelled, "group_id")
              .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
 
@@ -290,8 +291,8 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     wanted = members.select("a", "part", F.col("a").alias("set_id")).distinct().unionByName(
         members.select("a", "part", F.col("b").alias("set_id")))
     keys = (wanted.join(sets.select("set_id", "sample"), "set_id")
-            .select("a", "part", "set_id", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
-            .checkpoint(eager=True))
+            .select("a", "part", "set_id", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key")))
+    keys = compact(keys)
     few = keys.count() <= BROADCAST_TEXTS
     texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
              .join(F.broadcast(keys) if few else keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
@@ -334,17 +335,18 @@ def label_rows(docs: DataFrame, miss: float = MISS) -> DataFrame:
                  F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
             .checkpoint(eager=True)
             .withColumn("set_id", F.monotonically_increasing_id()))
-    members, places = (part.checkpoint(eager=True) for part in group_sets(sets))
-    links = verify(leading_pairs(members, places).checkpoint(eager=True), docs, sets).checkpoint(eager=True)
+    members, places = (compact(part) for part in group_sets(sets))
+    named_sets = compact(sets.select("set_id", *key, "first_doc", "sample"))
+    links = compact(verify(compact(leading_pairs(members, places)), docs, named_sets))
     for nearest in (True, False):
-        linked = connected_components(links, "a", "b")
-        apart = pairs_apart(members, places, linked, nearest).checkpoint(eager=True)
-        links = links.unionByName(verify(apart, docs, sets)).checkpoint(eager=True)
-    linked = connected_components(links, "a", "b")
-    named = sets.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
-        *key, "first_doc", F.coalesce("component", "set_id").alias("component"))
+        linked = compact(connected_components(links, "a", "b"))
+        apart = compact(pairs_apart(members, places, linked, nearest))
+        links = compact(links.unionByName(verify(apart, docs, named_sets)))
+    linked = compact(connected_components(links, "a", "b"))
+    named = compact(named_sets.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
+        *key, "first_doc", F.coalesce("component", "set_id").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = named.join(smallest, "component").select(*key, "component_id")
+    found = compact(named.join(smallest, "component").select(*key, "component_id"))
     return (rows.select("doc_id", "text_key", *key).join(found, key, "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cinemetry.session import shared_dir
 
-EDGES_PER_TASK = 250_000
+ROWS_PER_TASK = 250_000
+BROADCAST_ROWS = 50_000              # of a few numbers each: about 5 MB
 
 
 def _freeze(df: DataFrame) -> DataFrame:
@@ -25,6 +26,26 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """The rows, computed once, in as many partitions as their number needs.
+
+    For tables of a few numbers a row that many steps read: spread over all shuffle
+    partitions, a small one would cost each step a task and a file for every partition.
+    Spark does not know how small it is after joins, so it is told to broadcast it.
+    """
+    rows = _freeze(df)
+    n = rows.count()
+    return _light(rows.coalesce(_tasks(n)), n)
+
+
+def _light(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def _tasks(rows: int) -> int:
+    return math.ceil((rows + 1) / ROWS_PER_TASK)
+
+
 def _jump(state: DataFrame) -> DataFrame:
     """One pointer-jumping round over (node, anc, dist, stop, orphan, pmin)."""
     t = state.select(F.col("node").alias("t_node"), F.col("anc").alias("t_anc"),
@@ -122,26 +143,30 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     ids = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     state = _freeze(ids.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edge_count = state.count()
+    most = _tasks(edge_count)
+    state = state.coalesce(most)
     loops = state.where("a = b").select("a")
     state, before = state.where("a > b"), None
     while True:
         now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break
-        before, tasks = now, math.ceil((now[0] + 1) / EDGES_PER_TASK)
+        before, tasks = now, _tasks(now[0])
         state = state.coalesce(tasks)
-        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # A union has the partitions of both sides; in one partition again, few edges need no shuffle.
+        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         least = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("v"), F.min("b")).alias("m"))
         # state holds (larger, smaller): the larger neighbour learns what the smaller knows.
-        large = (state.join(least, F.col("b") == F.col("v"))
+        large = (state.join(_light(least, now[0]), F.col("b") == F.col("v"))
                  .select("a", F.col("m").alias("b")).coalesce(tasks).distinct().coalesce(tasks))
         least = large.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
-        small = large.join(least, F.col("a") == F.col("v")).select("b", "v", "m")
+        small = large.join(_light(least, now[0]), F.col("a") == F.col("v")).select("b", "v", "m")
         state = _freeze(small.select(F.explode(F.array(
             F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a > b").coalesce(tasks).distinct().coalesce(tasks))
     stars = state.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    alone = loops.unionByName(state.select(F.col("b").alias("a"))).distinct()
-    alone = alone.join(state.select("a").distinct(), "a", "left_anti")
-    return stars.unionByName(alone.select(F.col("a").alias("vertex"), F.col("a").alias("component")))
+    alone = loops.unionByName(state.select(F.col("b").alias("a"))).coalesce(most).distinct()
+    alone = alone.join(_light(state.select("a").distinct(), edge_count), "a", "left_anti")
+    return stars.unionByName(alone.select(F.col("a").alias("vertex"), F.col("a").alias("component"))).coalesce(most)

@@ -110,3 +110,26 @@ def test_activity_feed_equals_brute_force(spark):
 
 def test_activity_feed_equals_sql(spark, small_dir):
     assert_same_rows(social.friend_activity_feed(spark, small_dir), duck_query(small_dir, social.ACTIVITY_FEED_SQL))
+
+
+def test_few_edges_take_few_tasks(spark):
+    from cinemetry.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(100) if i % 10] + [(500, 500)], "src long, dst long").coalesce(1)
+    context, group = spark.sparkContext, "few edges"
+    kept = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in kept}
+    for key, value in kept.items():
+        spark.conf.set(key, value)
+    context.setJobGroup(group, group)
+    try:
+        got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {i: (i - 1) // 10 * 10 + 1 for i in range(1, 101)} | {500: 500}
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # One pass over all partitions finds the edges, another counts them; the rounds take a few tasks each.
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < 4 * 64
